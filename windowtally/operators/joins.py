@@ -1,0 +1,20 @@
+"""Joins against small lookup tables, broadcast only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables (word lists, watch terms, partition ends) are broadcast when
+# they hold at most this many rows; above it the join falls back to a shuffle.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    The size is counted, not assumed, so a lookup that grows past the bound
+    switches to a shuffle join instead of overwhelming executor memory.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
