@@ -38,7 +38,8 @@ def _workspace(spark: SparkSession, name: str) -> tuple[TopicTarget, str]:
     return TopicTarget(folder=f"{folder}/topics"), f"{folder}/checkpoints"
 
 
-def _snapshot_values(spark: SparkSession, target: TopicTarget, topic: str) -> DataFrame:
+def snapshot_values(spark: SparkSession, target: TopicTarget, topic: str) -> DataFrame:
+    """The last snapshot written to a snapshot topic, as text values."""
     return target.last_epoch(spark, topic).select(utf8_text("value").alias("value"))
 
 
@@ -55,26 +56,26 @@ def _run_snapshot(spark, tables_dir, questions, topic, term, k, name):
 def snapshot_total(spark, tables_dir, topic=TEXT_TOPIC):
     """Last snapshot of the newest window's row count, as text."""
     target, outputs = _run_snapshot(spark, tables_dir, ["total"], topic, DEFAULT_TERM, DEFAULT_K, "snapshot_total")
-    return _snapshot_values(spark, target, outputs["total"])
+    return snapshot_values(spark, target, outputs["total"])
 
 
 def snapshot_grep(spark, tables_dir, term=DEFAULT_TERM, topic=TEXT_TOPIC):
     """Last snapshot of the newest matching window's match count, as text."""
     target, outputs = _run_snapshot(spark, tables_dir, ["grep"], topic, term, DEFAULT_K, "snapshot_grep")
-    return _snapshot_values(spark, target, outputs["grep"])
+    return snapshot_values(spark, target, outputs["grep"])
 
 
 def snapshot_top_k(spark, tables_dir, k=DEFAULT_K, topic=TEXT_TOPIC):
     """Last snapshot of the global top-k ``word - count`` lines."""
     target, outputs = _run_snapshot(spark, tables_dir, ["top_k"], topic, DEFAULT_TERM, k, "snapshot_top_k")
-    return _snapshot_values(spark, target, outputs["top_k"])
+    return snapshot_values(spark, target, outputs["top_k"])
 
 
 def snapshot_fan_out(spark, tables_dir, term=DEFAULT_TERM, k=DEFAULT_K, topic=TEXT_TOPIC):
     """The three snapshot questions from one source: (query, value) of each last snapshot."""
     target, outputs = _run_snapshot(spark, tables_dir, ["total", "grep", "top_k"], topic, term, k, "snapshot_fan_out")
     parts = [
-        _snapshot_values(spark, target, out_topic).select(F.lit(q).alias("query"), "value")
+        snapshot_values(spark, target, out_topic).select(F.lit(q).alias("query"), "value")
         for q, out_topic in outputs.items()
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -89,7 +90,7 @@ def console_snapshot_preview(spark, tables_dir, k=DEFAULT_K, topic=TEXT_TOPIC, r
     kept = target.write_stream(jobs.as_text_records(top), OUT_WORDS, "complete",
                                f"{checkpoints}/{OUT_WORDS}", jobs.CATCH_UP)
     run_to_end(shown, kept)
-    return _snapshot_values(spark, target, OUT_WORDS)
+    return snapshot_values(spark, target, OUT_WORDS)
 
 
 def typed_results(spark: SparkSession, target: TopicTarget, topic: str, fields: str) -> DataFrame:
