@@ -30,6 +30,18 @@ def _writer_id(checkpoint: str) -> str:
     return "w" + hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
 
 
+def _folder_records(records: DataFrame) -> DataFrame:
+    """Records in the folder-topic layout; like Kafka, a missing timestamp means write time."""
+    out = records
+    if "key" not in out.columns:
+        out = out.withColumn("key", F.lit(None).cast("binary"))
+    if "headers" not in out.columns:
+        out = out.withColumn("headers", F.lit(None).cast("array<struct<key:string,value:binary>>"))
+    if "timestamp" not in out.columns:
+        out = out.withColumn("timestamp", F.current_timestamp())
+    return out.select("key", "value", "headers", "timestamp", F.current_timestamp().alias("appended_at"))
+
+
 @dataclass(frozen=True)
 class TopicTarget:
     """Output topics on a Kafka cluster (``servers``) or in a folder (``folder``)."""
@@ -64,15 +76,7 @@ class TopicTarget:
         path, wid = self.topic_path(topic), _writer_id(checkpoint)
 
         def append_batch(batch: DataFrame, epoch: int) -> None:
-            out = batch
-            if "key" not in out.columns:
-                out = out.withColumn("key", F.lit(None).cast("binary"))
-            if "headers" not in out.columns:
-                out = out.withColumn("headers", F.lit(None).cast("array<struct<key:string,value:binary>>"))
-            if "timestamp" not in out.columns:
-                out = out.withColumn("timestamp", F.current_timestamp())
-            out = out.select("key", "value", "headers", "timestamp", F.current_timestamp().alias("appended_at"))
-            out.write.mode("overwrite").parquet(f"{path}/writer={wid}/epoch={epoch}")
+            _folder_records(batch).write.mode("overwrite").parquet(f"{path}/writer={wid}/epoch={epoch}")
 
         return writer.foreachBatch(append_batch).start()
 
@@ -82,12 +86,8 @@ class TopicTarget:
             (records.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
              .option("topic", topic).options(**self.options).save())
             return
-        out = records
-        if "headers" not in out.columns:
-            out = out.withColumn("headers", F.lit(None).cast("array<struct<key:string,value:binary>>"))
-        out = out.select("key", "value", "headers", "timestamp", F.current_timestamp().alias("appended_at"))
         wid = "b" + uuid.uuid4().hex[:12]
-        out.write.mode("overwrite").parquet(f"{self.topic_path(topic)}/writer={wid}/epoch=0")
+        _folder_records(records).write.mode("overwrite").parquet(f"{self.topic_path(topic)}/writer={wid}/epoch=0")
 
     def read_folder_topic(self, spark: SparkSession, topic: str) -> DataFrame:
         """Records of a folder topic, with ``_order`` giving their append order."""
