@@ -203,6 +203,28 @@ def final_grep_watch_terms(spark, tables_dir, topic=JSON_TOPIC):
                          F.col("_v._p.total").alias("total"))
 
 
+def final_top_k_words(spark, tables_dir, k=DEFAULT_K, topic=JSON_TOPIC):
+    """The ``k`` most frequent words of every closed 60 s window, ranked once per window.
+
+    Final word counts are emitted in append mode; each micro-batch holds only
+    complete windows, so it is ranked on its own and appended to a table.
+    """
+    folder = job_folder(spark, "final_top_k_words")
+    profile = jobs.FinalProfile()
+    counts = jobs.final_word_counts(jobs.final_words(json_source(tables_dir), spark, topic, profile), profile)
+
+    def rank(batch: DataFrame, epoch: int) -> None:
+        ranked = jobs.rank_closed_windows(batch, k)
+        ranked.select("end_time", F.col("rank").cast("int"), "message", "total").write.mode("overwrite").parquet(
+            f"{folder}/ranks/epoch={epoch}")
+
+    q = (counts.writeStream.outputMode("append").foreachBatch(rank)
+         .option("checkpointLocation", f"{folder}/checkpoint").trigger(**jobs.CATCH_UP).start())
+    run_to_end(q)
+    schema = "end_time TIMESTAMP_NTZ, rank INT, message STRING, total BIGINT"
+    return spark.read.schema(schema).parquet(f"{folder}/ranks")
+
+
 def word_counts_update_changelog(spark, tables_dir, topic=TEXT_TOPIC):
     """Per-window word counts emitted in update mode: only the groups each trigger changed.
 

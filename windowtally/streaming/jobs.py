@@ -209,6 +209,16 @@ def start_final_jobs(
     return started
 
 
+def rank_closed_windows(word_counts: DataFrame, k: int) -> DataFrame:
+    """Top ``k`` non-null words of each window in a batch of closed-window counts.
+
+    In append mode a window's counts are emitted together, once, so ranking
+    each micro-batch on its own ranks every window exactly once, with no
+    state kept between batches.
+    """
+    return ranking.top_k_per_window(word_counts, k, window_cols=("end_time",))
+
+
 def await_any(spark: SparkSession) -> None:
     """Block until any running query stops (the long-running entry point's main loop)."""
     spark.streams.awaitAnyTermination()
