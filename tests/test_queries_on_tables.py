@@ -193,6 +193,11 @@ def test_sketches_meet_their_bounds(spark, tables, text_rows):
     got = {(spark_end_us(r.end_time), r.message): r.est_total
            for r in sketches.approx_window_word_counts(spark, tables).collect()}
     assert set(got) == set(exact) and all(got[k] >= exact[k] for k in exact)
+    window_n = collections.Counter()
+    for (end, _), n in exact.items():
+        window_n[end] += n
+    close = sum(got[k] - exact[k] <= 0.001 * window_n[k[0]] for k in exact)
+    assert close >= 0.99 * len(exact)
 
 
 def test_word_shares_sum_to_one(spark, tables):
