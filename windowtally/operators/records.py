@@ -14,9 +14,21 @@ EPOCH = "1970-01-01 00:00:00"
 
 
 def has_usable_timestamp(ts: Column | str = "timestamp") -> Column:
-    """False for the no-timestamp value and anything else before 1970-01-01 UTC."""
+    """False for a missing time, the no-timestamp value and anything else before 1970-01-01 UTC."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_micros(c) >= 0
+    return F.coalesce(F.unix_micros(c) >= 0, F.lit(False))
+
+
+def raw_value_equals(term: str) -> Column | None:
+    """A predicate on the raw value bytes implied by ``utf8 text == term``, for scan pushdown.
+
+    Repaired text equals a term holding no U+FFFD only when the bytes were
+    valid and equal, so the byte comparison is exact; Parquet can then skip
+    data on it. Terms holding U+FFFD get no predicate.
+    """
+    if "\ufffd" in term:
+        return None
+    return F.col("value") == F.lit(bytearray(term.encode("utf-8")))
 
 
 def decode_text(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from windowtally.functions.text import utc_wall_clock
 from windowtally.operators import ranking
-from windowtally.operators.records import json_words, text_words
+from windowtally.operators.records import json_words, raw_value_equals, text_words
 from windowtally.operators.windows import (
     FINAL_WINDOWS, SNAPSHOT_WINDOWS, Sliding, assign_windows, window_counts, window_matches,
 )
@@ -45,7 +45,11 @@ def window_message_counts(spark, tables_dir, topic=TEXT_TOPIC, size="10 seconds"
 def window_match_counts(spark, tables_dir, term=DEFAULT_TERM, topic=TEXT_TOPIC,
                            size="10 seconds", slide="5 seconds"):
     """Rows equal to ``term`` per window holding at least one match."""
-    return window_matches(topic_words(spark, tables_dir, topic), term, Sliding(size, slide))
+    records = text_source(tables_dir).read(spark, topic)
+    pushed = raw_value_equals(term)
+    if pushed is not None:
+        records = records.where(pushed)
+    return window_matches(text_words(records), term, Sliding(size, slide))
 
 
 def window_word_row_counts(spark, tables_dir, topic=TEXT_TOPIC, size="10 seconds", slide="5 seconds"):
