@@ -43,3 +43,20 @@ def test_window_only_key_keeps_one_word_per_window(spark):
     ends = [v["end_time"] for v in values]
     assert len(ends) == len(set(ends))
     assert {v["message"] for v in values if v["end_time"] == "2024-01-01 00:00:05"} <= {"a", "b"}
+
+
+def test_final_windows_of_the_no_timestamp_value_are_kept(spark):
+    from conftest import BASE_US
+    work = job_folder(spark, "test-epoch")
+    # Made-up JSON records: one with the no-timestamp value (-1 ms), one much later to close its windows.
+    minus_one_ms = (-1_000 - BASE_US) / 1_000_000
+    rows = [('{"message":"a"}', minus_one_ms), ('{"message":"b"}', 0)]
+    write_arrival(f"{work}/in", records_table(rows, topic="json"), 0)
+    target = TopicTarget(folder=f"{work}/topics")
+    started = jobs.start_final_jobs(spark, RecordSource(path=f"{work}/in"), target, f"{work}/ck", "json",
+                                    {"total": "out"})
+    run_to_end(*started.values())
+    values = [json.loads(r.value) for r in target.read_folder_topic(spark, "out").select(
+        F.col("value").cast("string").alias("value")).collect()]
+    ends = sorted(v["end_time"] for v in values)
+    assert ends[0] == "1970-01-01 00:00:00" and len(ends) == 12

@@ -268,3 +268,28 @@ def test_queries_equal_reference_sql(spark, tables, name):
     expected = collections.Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
     got = collections.Counter(tuple(_norm(v) for v in r) for r in plan(spark, tables).collect())
     assert got == expected
+
+
+def test_final_variants_match_brute_force(spark, tables, json_rows, text_rows):
+    decode = lambda b: json_message_py(b)[0]
+    terms = {t["term"] for t in load(tables, "watch_terms") if t["term"] is not None}
+    per_word = closed(brute_word_counts(json_rows, 60_000_000, 5_000_000, decode=decode), json_rows)
+    expected = {(m, end): n for (end, m), n in per_word.items() if m in terms}
+    got = {(r.term, spark_end_us(r.end_time)): r.total for r in streams.final_grep_watch_terms(spark, tables).collect()}
+    assert got == expected
+
+    seen, unique = set(), []
+    for r in json_rows:
+        pos = (r["topic"], r["partition"], r["offset"])
+        if pos not in seen:
+            seen.add(pos)
+            unique.append(r)
+    dedup = closed(brute_word_counts(unique, 60_000_000, 5_000_000, messages=True, decode=decode), json_rows)
+    got = {(spark_end_us(r.end_time), r.message): r.total
+           for r in streams.final_word_counts_dedup(spark, tables).collect()}
+    assert got == dedup
+
+    text = closed(brute_word_counts(text_rows, 60_000_000, 5_000_000, messages=True), text_rows)
+    got = {(spark_end_us(r.end_time), r.message): r.total
+           for r in streams.text_final_word_counts(spark, tables).collect()}
+    assert got == text

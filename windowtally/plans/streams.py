@@ -159,8 +159,7 @@ def text_final_word_counts(spark, tables_dir, topic=TEXT_TOPIC):
     """The final profile over the plain-text topic: per-word counts of closed 60 s windows."""
     target, checkpoints = _workspace(spark, "text_final_word_counts")
     profile = jobs.FinalProfile()
-    records = text_source(tables_dir).stream(spark, topic, starting="earliest")
-    words = text_words(records).withWatermark("ts", profile.watermark)
+    words = jobs.final_words(text_source(tables_dir), spark, topic, profile, payload="text")
     results = jobs.final_word_counts(words, profile)
     q = target.write_stream(jobs.as_keyed_records(results, ["end_time", "message"]), OUT_WORDS, "append",
                             f"{checkpoints}/{OUT_WORDS}", jobs.CATCH_UP)
@@ -233,8 +232,13 @@ def word_counts_update_changelog(spark, tables_dir, topic=TEXT_TOPIC):
     """
     folder = job_folder(spark, "word_counts_update_changelog")
     profile = jobs.SnapshotProfile()
-    words = jobs.snapshot_words(text_source(tables_dir), spark, topic, profile)
-    counts = window_counts(words, profile.windows, by=["message"], count="rows")
+    records = text_source(tables_dir).stream(spark, topic, starting="earliest")
+    words = jobs.with_event_clock(text_words(records), profile)
+    lead = F.lit(jobs.clock_lead_us(profile.windows))
+    counts = window_counts(words, profile.windows, by=["message"], count="rows", ts=jobs.EVENT).select(
+        F.timestamp_micros(F.unix_micros("window_start") - lead).alias("window_start"),
+        F.timestamp_micros(F.unix_micros("window_end") - lead).alias("window_end"),
+        "message", "total")
 
     def append(batch: DataFrame, epoch: int) -> None:
         batch.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite").parquet(

@@ -125,17 +125,49 @@ def start_snapshot_jobs(
 
 # ---- final profile ----------------------------------------------------------
 
+# Spark starts a query's watermark at the epoch, so in the first micro-batch a
+# window ending at or before 1970-01-01 would count as late. Final jobs window
+# an event clock running one day (a whole number of slides) ahead and shift
+# the results back: windows stay epoch-aligned and the watermark arithmetic is
+# unchanged, but the no-timestamp value (-1 ms) keeps its windows.
+EVENT = "_event"
+CLOCK_LEAD_US = 86_400_000_000
+
+
+def clock_lead_us(windows: Sliding) -> int:
+    """The event clock's lead: at least a day, in whole slides."""
+    return -(-CLOCK_LEAD_US // windows.slide_us) * windows.slide_us
+
+
+def with_event_clock(words: DataFrame, profile) -> DataFrame:
+    """Adds the watermarked event clock the final jobs window on."""
+    lead = clock_lead_us(profile.windows)
+    clock = F.timestamp_micros(F.unix_micros("ts") + F.lit(lead))
+    return words.withColumn(EVENT, clock).withWatermark(EVENT, profile.watermark)
+
+
+def _end_time(profile, end: str = "window_end"):
+    back = F.timestamp_micros(F.unix_micros(end) - F.lit(clock_lead_us(profile.windows)))
+    return utc_wall_clock(back).alias("end_time")
+
+
 def final_words(source: RecordSource, spark: SparkSession, topic: str, profile=FinalProfile(),
-                max_records_per_trigger: int | None = None, keep: list[str] | None = None) -> DataFrame:
-    """The JSON topic from its first offset as a watermarked stream of (message, ts)."""
+                max_records_per_trigger: int | None = None, keep: list[str] | None = None,
+                payload: str = "json") -> DataFrame:
+    """A topic from its first offset as a watermarked stream of (message, ts).
+
+    ``payload`` is ``json`` (field ``message`` of a strict JSON object) or
+    ``text`` (the value itself).
+    """
     records = source.stream(spark, topic, starting="earliest", max_records_per_trigger=max_records_per_trigger)
-    return json_words(records, keep=keep).withWatermark("ts", profile.watermark)
+    decode = json_words if payload == "json" else text_words
+    return with_event_clock(decode(records, keep=keep), profile)
 
 
 def final_total(words: DataFrame, profile=FinalProfile()) -> DataFrame:
     """Non-null messages of every window, once it closes: (total, end_time)."""
-    counts = window_counts(words, profile.windows, count="messages")
-    return counts.select("total", utc_wall_clock("window_end").alias("end_time"))
+    counts = window_counts(words, profile.windows, count="messages", ts=EVENT)
+    return counts.select("total", _end_time(profile))
 
 
 def final_grep(words: DataFrame, profile=FinalProfile()) -> DataFrame:
@@ -143,14 +175,14 @@ def final_grep(words: DataFrame, profile=FinalProfile()) -> DataFrame:
 
     Non-matching rows still advance event time, so rare terms' windows close on time.
     """
-    counts = window_matches(words, profile.term, profile.windows)
-    return counts.select("total", utc_wall_clock("window_end").alias("end_time"))
+    counts = window_matches(words, profile.term, profile.windows, ts=EVENT)
+    return counts.select("total", _end_time(profile))
 
 
 def final_word_counts(words: DataFrame, profile=FinalProfile()) -> DataFrame:
     """Every word's count in every closed window: (total, message, end_time); null's total is 0."""
-    counts = window_counts(words, profile.windows, by=["message"], count="messages")
-    return counts.select("total", "message", utc_wall_clock("window_end").alias("end_time"))
+    counts = window_counts(words, profile.windows, by=["message"], count="messages", ts=EVENT)
+    return counts.select("total", "message", _end_time(profile))
 
 
 def final_term_counts(spark: SparkSession, words: DataFrame, terms: DataFrame, profile=FinalProfile()) -> DataFrame:
@@ -160,10 +192,9 @@ def final_term_counts(spark: SparkSession, words: DataFrame, terms: DataFrame, p
     row counts for the term it equals, and rows matching no term count for none.
     """
     tagged = words.join(small_side(terms.select("term")), F.col("message") == F.col("term"), "left")
-    w = profile.windows.spark_window("ts")
+    w = profile.windows.spark_window(EVENT)
     counts = tagged.groupBy(w.alias("_w"), "term").agg(F.count_if(F.col("term").isNotNull()).alias("total"))
-    return counts.where(F.col("total") > 0).select(
-        "term", utc_wall_clock("_w.end").alias("end_time"), "total")
+    return counts.where(F.col("total") > 0).select("term", _end_time(profile, "_w.end"), "total")
 
 
 def as_keyed_records(results: DataFrame, key_columns: list[str]) -> DataFrame:
