@@ -293,3 +293,40 @@ def test_final_variants_match_brute_force(spark, tables, json_rows, text_rows):
     got = {(spark_end_us(r.end_time), r.message): r.total
            for r in streams.text_final_word_counts(spark, tables).collect()}
     assert got == text
+
+
+def test_vocabulary_and_decoding_match_brute_force(spark, tables, text_rows, json_rows):
+    listed = {e["word"] for e in load(tables, "word_lists") if e["word"] is not None}
+    counts = collections.Counter(text_of(r["value"]) for r in text_rows if r["value"] is not None)
+    got = {r.message: r.total for r in vocabulary.unlisted_words(spark, tables).collect()}
+    assert got == {m: n for m, n in counts.items() if m not in listed}
+
+    seen = {}
+    for r in text_rows:
+        if r["value"] is None:
+            continue
+        m, us = text_of(r["value"]), micros(r["timestamp"])
+        lo, hi, n = seen.get(m, (us, us, 0))
+        seen[m] = (min(lo, us), max(hi, us), n + 1)
+    got = {r.message: (micros(r.first_seen.replace(tzinfo=UTC)), micros(r.last_seen.replace(tzinfo=UTC)), r.total)
+           for r in vocabulary.word_first_last_seen(spark, tables).collect()}
+    assert got == seen
+
+    all_text = load(tables, "word_records")
+    got = [(r.offset, r.key, r.value) for r in ingest.decode_text_records(spark, tables).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(r["offset"], text_of(r["key"]), text_of(r["value"])) for r in all_text], key=str)
+
+    expected = {}
+    for r in json_rows:
+        message, bad = json_message_py(r["value"])
+        if not bad and micros(r["timestamp"]) >= 0:
+            expected[(r["topic"], r["partition"], r["offset"])] = message
+    got = {(r.topic, r.partition, r.offset): r.message for r in ingest.json_topic_ingest(spark, tables).collect()}
+    assert got == expected
+
+
+def test_rerun_into_one_sink_equals_one_run(spark, tables):
+    once = collections.Counter(tuple(r) for r in streams.final_word_counts(spark, tables).collect())
+    twice = collections.Counter(tuple(r) for r in streams.final_word_counts_rerun(spark, tables).collect())
+    assert twice == once
