@@ -57,10 +57,6 @@ def windows_of(us, size_us, slide_us):
         start -= slide_us
 
 
-def naive_utc(us):
-    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=us)
-
-
 def spark_end_us(value):
     """Collected timestamps (instant or zoneless UTC) as epoch microseconds."""
     if value.tzinfo is None:

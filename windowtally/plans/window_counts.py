@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from windowtally.functions.text import utc_wall_clock
 from windowtally.operators import ranking
-from windowtally.operators.records import json_words, raw_value_equals, text_words
+from windowtally.operators.records import raw_value_equals, text_words
 from windowtally.operators.windows import (
-    FINAL_WINDOWS, SNAPSHOT_WINDOWS, Sliding, assign_windows, window_counts, window_matches,
+    Sliding, assign_windows, window_counts, window_matches,
 )
 from windowtally.plans.common import DEFAULT_K, DEFAULT_TERM, TEXT_TOPIC, json_source, text_source
 
@@ -117,20 +117,6 @@ def all_topics_window_totals(spark, tables_dir, size="60 seconds", slide="5 seco
     )
 
 
-def final_profile_counts(spark, tables_dir, size=FINAL_WINDOWS.size, slide=FINAL_WINDOWS.slide):
-    """Batch counterpart of the final total: non-null JSON messages per window, all windows."""
-    words = json_words(json_source(tables_dir).read(spark))
-    return window_counts(words, Sliding(size, slide), count="messages")
-
-
-__all__ = [
-    "SNAPSHOT_WINDOWS",
-    "sliding_window_assign", "window_row_counts", "window_message_counts", "window_match_counts",
-    "window_word_row_counts", "window_word_message_counts", "latest_window_total",
-    "newest_top_k_words", "window_top_k_words", "window_word_share", "all_topics_window_totals",
-]
-
-
 # Reference SQL (DuckDB) for the queries whose result plain SQL can state.
 # Windows are computed from epoch microseconds: a row at ``us`` lies in the
 # windows starting at (floor(us / slide) - i) * slide for i in 0..size/slide-1.
