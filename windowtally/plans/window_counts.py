@@ -8,7 +8,7 @@ included. Defaults are the snapshot profile: 10 s windows sliding by 5 s.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowtally.functions.text import utc_wall_clock
@@ -87,15 +87,22 @@ def window_top_k_words(spark, tables_dir, k=DEFAULT_K, topic=TEXT_TOPIC,
 
 
 def window_word_share(spark, tables_dir, topic=TEXT_TOPIC, size="60 seconds", slide="5 seconds"):
-    """Each non-null word's share of its window's non-null messages."""
+    """Each non-null word's share of its window's non-null messages.
+
+    Window totals are summed from the per-word counts and joined back on the
+    window end, rather than taken by a window function: a window function
+    sorts every word of one window in one task, while the join lets adaptive
+    execution broadcast the totals when their measured size is small, or
+    split a hot window across tasks when it is not.
+    """
     words = topic_words(spark, tables_dir, topic).where(F.col("message").isNotNull())
     counts = window_counts(words, Sliding(size, slide), by=["message"], count="rows")
-    window_total = F.sum("total").over(Window.partitionBy("window_end"))
-    return counts.select(
+    totals = counts.groupBy("window_end").agg(F.sum("total").alias("_window_total"))
+    return counts.join(totals, "window_end").select(
         utc_wall_clock("window_end").alias("end_time"),
         "message",
         "total",
-        (F.col("total") / window_total).alias("share"),
+        (F.col("total") / F.col("_window_total")).alias("share"),
     )
 
 
