@@ -31,12 +31,18 @@ def watch_term_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_word_counts(spark, tables_dir, topic=TEXT_TOPIC):
-    """How often each listed word occurs on the text topic (0 when never)."""
+    """How often each listed word occurs on the text topic (0 when never).
+
+    Records are counted once per distinct listed word and the counts then
+    attached to every list holding that word, so a word shared by several
+    lists does not multiply the record stream before aggregation.
+    """
     entries = list_words(spark, tables_dir)
+    listed = entries.select(F.col("word").alias("message")).distinct()
     words = topic_words(spark, tables_dir, topic).select("message")
-    hits = words.join(small_side(entries), F.col("message") == F.col("word")).groupBy(
-        "list_name", "word").agg(F.count(F.lit(1)).alias("total"))
-    return entries.join(hits, ["list_name", "word"], "left").select(
+    hits = words.join(small_side(listed), "message", "left_semi").groupBy("message").agg(
+        F.count(F.lit(1)).alias("total"))
+    return entries.join(hits, F.col("word") == F.col("message"), "left").select(
         "list_name", "word", F.coalesce("total", F.lit(0)).alias("total"))
 
 
