@@ -203,6 +203,19 @@ def test_word_shares_sum_to_one(spark, tables):
     assert all(math.isclose(s, 1.0, rel_tol=1e-9) for s in sums.values())
 
 
+def test_word_shares_match_brute_force(spark, tables, text_rows):
+    exact = brute_word_counts([r for r in text_rows if r["value"] is not None], 60_000_000, 5_000_000)
+    window_n = collections.Counter()
+    for (end, _), n in exact.items():
+        window_n[end] += n
+    got = {(spark_end_us(r.end_time), r.message): (r.total, r.share)
+           for r in window_counts.window_word_share(spark, tables).collect()}
+    assert set(got) == set(exact)
+    for (end, message), n in exact.items():
+        total, share = got[(end, message)]
+        assert total == n and math.isclose(share, n / window_n[end], rel_tol=1e-12)
+
+
 def test_ingest_is_idempotent(spark, tables):
     first = ingest.text_topic_ingest(spark, tables)
     n = first.count()
