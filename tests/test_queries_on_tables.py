@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -339,3 +340,37 @@ def test_rerun_into_one_sink_equals_one_run(spark, tables):
     once = collections.Counter(tuple(r) for r in streams.final_word_counts(spark, tables).collect())
     twice = collections.Counter(tuple(r) for r in streams.final_word_counts_rerun(spark, tables).collect())
     assert twice == once
+
+
+def test_watch_term_totals_with_repeated_registrations(spark, tmp_path):
+    base = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    sec = lambda s: base + dt.timedelta(seconds=s)
+    # Made-up registrations: one term three times (once with no time), the empty term, a null term.
+    terms = pa.table({
+        "term_id": pa.array([1, 2, 3, 4, 5, 6], pa.int64()),
+        "term": ["a", "a", "a", "", None, "never"],
+        "owner": ["x", "y", None, "x", "y", "x"],
+        "added_at": pa.array([sec(10), sec(20), None, sec(0), sec(0), sec(0)], pa.timestamp("us", tz="UTC")),
+    })
+    words = [("a", 5), ("a", 10), ("a", 15), ("a", 20), ("a", 25), ("a", None), ("", 1), ("b", 30), (None, 40)]
+    records = pa.table({
+        "key": pa.array([None] * len(words), pa.binary()),
+        "value": pa.array([None if w is None else w.encode() for w, _ in words], pa.binary()),
+        "topic": ["wordstream.text"] * len(words),
+        "partition": pa.array([0] * len(words), pa.int32()),
+        "offset": pa.array(range(len(words)), pa.int64()),
+        "timestamp": pa.array([None if s is None else sec(s) for _, s in words], pa.timestamp("us", tz="UTC")),
+        "timestampType": pa.array([0] * len(words), pa.int32()),
+    })
+    pq.write_table(terms, str(tmp_path / "watch_terms.parquet"))
+    pq.write_table(records, str(tmp_path / "word_records.parquet"))
+    got = {r.term_id: (r.total, r.since_added, None if r.first_seen is None else spark_end_us(r.first_seen))
+           for r in vocabulary.watch_term_totals(spark, str(tmp_path)).collect()}
+    expected = {}
+    for term_id, term, added in zip(terms["term_id"].to_pylist(), terms["term"].to_pylist(),
+                                    terms["added_at"].to_pylist()):
+        hits = [s for w, s in words if term is not None and w == term]
+        since = sum(1 for s in hits if s is not None and added is not None and sec(s) >= added)
+        times = [sec(s) for s in hits if s is not None]
+        expected[term_id] = (len(hits), since, micros(min(times)) if times else None)
+    assert got == expected

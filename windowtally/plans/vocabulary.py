@@ -62,20 +62,32 @@ def word_first_last_seen(spark, tables_dir, topic=TEXT_TOPIC):
 
 
 def watch_term_totals(spark, tables_dir, topic=TEXT_TOPIC):
-    """Per registered term: matches, matches since registration, first match time."""
+    """Per registered term: matches, matches since registration, first match time.
+
+    A term registered several times is matched once per record, not once per
+    registration. Each matching record is put in a bucket: how many of its
+    term's distinct registration times it is at or after. Records are counted
+    per (term, bucket), and a registration's matches since it was added are
+    the counts of the buckets at or above its own place among those times.
+    """
     terms = read_table(spark, tables_dir, "watch_terms").select("term_id", "term", "added_at")
+    thresholds = terms.where(F.col("term").isNotNull()).groupBy("term").agg(
+        F.array_sort(F.collect_set("added_at")).alias("_added"))
     words = topic_words(spark, tables_dir, topic).select("message", "ts")
-    hits = words.join(small_side(terms.where(F.col("term").isNotNull())),
-                      F.col("message") == F.col("term"))
-    per_term = hits.groupBy("term_id").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("ts") >= F.col("added_at")).alias("since_added"),
-        F.min("ts").alias("first_seen"),
+    hits = words.join(small_side(thresholds), F.col("message") == F.col("term"))
+    bucket = F.size(F.filter("_added", lambda t: t <= F.col("ts")))
+    per_bucket = hits.groupBy("term", "_added", bucket.alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"))
+    place = F.array_position("_added", F.col("added_at"))
+    per_term = terms.join(per_bucket, "term").groupBy("term_id").agg(
+        F.sum("_n").alias("total"),
+        F.sum(F.when(F.col("_bucket") >= place, F.col("_n")).otherwise(0)).alias("since_added"),
+        F.min("_first").alias("first_seen"),
     )
     return terms.join(per_term, "term_id", "left").select(
         "term_id", "term",
-        F.coalesce("total", F.lit(0)).alias("total"),
-        F.coalesce("since_added", F.lit(0)).alias("since_added"),
+        F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce("since_added", F.lit(0)).cast("bigint").alias("since_added"),
         "first_seen",
     )
 
