@@ -190,8 +190,10 @@ def final_term_counts(spark: SparkSession, words: DataFrame, terms: DataFrame, p
 
     Every row reaches the windowed count, so all rows advance event time; a
     row counts for the term it equals, and rows matching no term count for none.
+    A term listed more than once is matched once.
     """
-    tagged = words.join(small_side(terms.select("term")), F.col("message") == F.col("term"), "left")
+    distinct_terms = terms.where(F.col("term").isNotNull()).select("term").distinct()
+    tagged = words.join(small_side(distinct_terms), F.col("message") == F.col("term"), "left")
     w = profile.windows.spark_window(EVENT)
     counts = tagged.groupBy(w.alias("_w"), "term").agg(F.count_if(F.col("term").isNotNull()).alias("total"))
     return counts.where(F.col("total") > 0).select("term", _end_time(profile, "_w.end"), "total")
