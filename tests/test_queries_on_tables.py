@@ -374,3 +374,28 @@ def test_watch_term_totals_with_repeated_registrations(spark, tmp_path):
         times = [sec(s) for s in hits if s is not None]
         expected[term_id] = (len(hits), since, micros(min(times)) if times else None)
     assert got == expected
+
+
+BATCH_QUERIES = [
+    window_counts.sliding_window_assign, window_counts.window_row_counts, window_counts.window_message_counts,
+    window_counts.window_match_counts, window_counts.window_word_row_counts,
+    window_counts.window_word_message_counts, window_counts.latest_window_total,
+    window_counts.newest_top_k_words, window_counts.window_top_k_words, window_counts.window_word_share,
+    window_counts.all_topics_window_totals,
+    audits.stored_twice_records, audits.offset_gap_report, audits.partition_summary,
+    audits.payload_size_summary, audits.producer_record_counts, audits.late_record_report,
+    audits.records_per_second, audits.resent_record_removal,
+    vocabulary.list_word_counts, vocabulary.unlisted_words, vocabulary.word_first_last_seen,
+    vocabulary.watch_term_totals, vocabulary.watch_term_window_counts,
+    sketches.approx_distinct_words_per_window, sketches.approx_heavy_hitters, sketches.approx_window_word_counts,
+    ingest.json_message_decode, ingest.json_bad_payloads, ingest.decode_text_records, ingest.word_filter_equals,
+    upsert.upsert_topic_compact, upsert.upsert_changelog_summary, upsert.window_key_collisions,
+    upsert.final_total_readback, upsert.final_word_counts_readback,
+    publish.cycle_words,
+]
+
+
+@pytest.mark.parametrize("query", BATCH_QUERIES, ids=lambda q: q.__name__)
+def test_batch_plans_run_no_python(spark, small_tables, query):
+    plan = query(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "ArrowEval" not in plan and "Pandas" not in plan
