@@ -1,6 +1,6 @@
 """Command-line entry point for the long-running fan-out jobs.
 
-    spark-submit windowtally/cli.py final --servers broker:9092 --checkpoints /shared/ck/final
+    spark-submit --py-files windowtally.zip windowtally/cli.py final --servers broker:9092 --checkpoints /shared/ck/final
     python -m windowtally.cli snapshot --servers broker:9092 --checkpoints /shared/ck/snap --term sorel --k 10
 
 Each profile starts its three questions from one source definition, each as
