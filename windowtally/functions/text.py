@@ -103,7 +103,3 @@ def format_word_count(message: Column | str, total: Column | str) -> Column:
 def utc_wall_clock(ts: Column | str) -> Column:
     """An instant as its zoneless UTC wall-clock time, whatever the session zone."""
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-
-
-def epoch_micros(ts: Column | str) -> Column:
-    return F.unix_micros(_col(ts))
