@@ -25,6 +25,7 @@ SLICE_BYTES = 2_000_000
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
+_WORD_BASE_INVERSE = np.uint64(pow(int(_WORD_BASE), -1, 2**64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -91,6 +92,30 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
             length, power = length * 2, power * power
 
 
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(count, base)]), dtype=np.uint64)
+
+
+class RunHashes:
+    """Hashes of any runs of consecutive words, with or without one word left out, from prefix sums."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._up, self._down = _powers(_WORD_BASE, len(hashes)), _powers(_WORD_BASE_INVERSE, len(hashes))
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * self._up[:-1], dtype=np.uint64)])
+
+    def _plain(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self._sums[ends] - self._sums[starts]) * self._down[starts]
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the words from each start up to its end."""
+        return mix(self._plain(starts, ends) + (ends - starts).astype(np.uint64))
+
+    def without(self, starts: np.ndarray, ends: np.ndarray, left_out: np.ndarray) -> np.ndarray:
+        """The same, as if the word at ``left_out`` weren't there."""
+        joined = self._plain(starts, left_out) + self._plain(left_out + 1, ends) * self._up[left_out - starts]
+        return mix(joined + (ends - starts - 1).astype(np.uint64))
+
+
 def window_minima(values: np.ndarray, size: int) -> np.ndarray:
     """Smallest of every run of ``size`` consecutive entries."""
     length = 1
