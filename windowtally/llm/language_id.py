@@ -142,14 +142,14 @@ def train_on(labelled: DataFrame, per_language: int = 500) -> ByteNetwork | None
     return train([row.text for row in rows], [row.lang for row in rows]) if rows else None
 
 
-def identify_languages(documents: DataFrame, network: ByteNetwork | None) -> DataFrame:
-    """Add ``lang_pred`` and its probability ``score`` to all columns of ``documents`` but ``text``.
+def identify_languages(documents: DataFrame, network: ByteNetwork | None, keep_text: bool = False) -> DataFrame:
+    """Add ``lang_pred`` and its probability ``score`` to the columns of ``documents``; ``text`` goes unless kept.
 
     Null texts, texts without a letter, and all texts if there is no network
     are ``und`` with score 0. Input columns named as a new one are replaced.
     """
     carried = documents.drop("lang_pred", "score")
-    names = [name for name in carried.columns if name != "text"]
+    names = [name for name in carried.columns if keep_text or name != "text"]
     sent = documents.sparkSession.sparkContext.broadcast(network)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
