@@ -48,7 +48,7 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", r
 HIDDEN = re.compile(r"""\shidden(?=[\s=>/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 PIECES = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^<>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<[!?][^>]*>|(?P<text>[^<]+|<)""",
+    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^<>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<[!?][^>]*>|<[/a-z][^>]*\Z|(?P<text>[^<]+|<)""",
     re.S | re.I)
 
 OUTSIDE, ARTICLE, BOILERPLATE = range(3)
