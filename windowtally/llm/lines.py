@@ -9,7 +9,8 @@ with one key are near each other; the earliest stays and no pairs are formed.
 
 Only a line with a near partner needs its variants. One edit leaves the first or
 the last half of a line as it was, so a first pass keeps just the lines that
-share a half with a different line.
+share a half with a different line. Exact copies are found before, and only the
+first copy of a line is compared further.
 """
 
 from __future__ import annotations
@@ -148,7 +149,9 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     halves = lines.select("doc_id", "text_id", "line", "key", F.explode("halves").alias("half"))
     shared = stored(halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high"))
                     .where("low < high").select("half"), "shared-halves")
-    candidates = halves.join(shared, "half").groupBy("doc_id", "text_id").agg(F.collect_set("line").alias("lines"))
+    first_copies = halves.join(shared, "half").join(repeated, "key", "left").where(
+        F.coalesce(F.col("doc_id") == F.col("first_doc"), F.lit(True)))
+    candidates = first_copies.groupBy("doc_id", "text_id").agg(F.collect_set("line").alias("lines"))
     variants = stored(known.join(candidates, ["doc_id", "text_id"]).mapInArrow(
         _variant_rows, "doc_id long, text_id long, line int, variant long"), "line-variants")
     place = F.struct("doc_id", "line")
