@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from windowtally.functions.text import json_message
 from windowtally.plans import publish
 from windowtally.sources import generator
-from windowtally.sources.topics import RecordSource, _stream_location
+from windowtally.sources.topics import RecordSource
 from windowtally.streaming.sinks import TopicTarget
 from windowtally.streaming.workspace import job_folder
 
@@ -17,11 +17,16 @@ def test_record_source_needs_exactly_one_location():
     assert RecordSource(servers="b:9092").is_kafka
 
 
-def test_single_file_dumps_stream_from_their_folder(tmp_path):
-    file = tmp_path / "word_records.parquet"
-    file.write_bytes(b"")
-    assert _stream_location(str(file)) == (str(tmp_path), "word_records.parquet")
-    assert _stream_location(str(tmp_path)) == (str(tmp_path), None)
+def test_dumps_stream_alike_from_files_folders_and_addresses(spark, small_tables, tmp_path):
+    file, folder = f"{small_tables}/json_records.parquet", f"{tmp_path}/json_records.parquet"
+    rows = spark.read.parquet(file)
+    rows.repartition(3).write.parquet(folder)
+    for number, path in enumerate((file, folder, f"file://{file}", f"file://{folder}")):
+        stream = RecordSource(path=path).stream(spark)
+        query = (stream.writeStream.format("memory").queryName(f"dump_{number}").trigger(availableNow=True)
+                 .option("checkpointLocation", f"{tmp_path}/checkpoint-{number}").start())
+        query.awaitTermination()
+        assert spark.table(f"dump_{number}").count() == rows.count() > 0
 
 
 def test_batch_read_selects_topics(spark, small_tables):

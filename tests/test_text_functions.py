@@ -1,10 +1,12 @@
 import json
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from windowtally.functions.text import (
-    format_word_count, json_envelope, json_message, json_object, json_payload_is_bad, utf8_text,
+    format_word_count, json_envelope, json_message, json_object, json_payload_is_bad, utc_wall_clock, utf8_text,
 )
+from windowtally.sources.generator import cycle_words
 
 
 def test_utf8_text_replaces_invalid_bytes_like_python(spark):
@@ -18,6 +20,11 @@ def test_utf8_text_replaces_invalid_bytes_like_python(spark):
 JSON_CASES = [
     ('{"message":"a"}', "a", False),
     ('{"message":"a","x":1}', "a", False),
+    ('{"message":"a"} x', None, True),
+    ('{"message":"a"}{"b":1}', None, True),
+    ('{"message":"a"},{"b":1}', None, True),
+    ('{"message":"{}"} ', "{}", False),
+    (f'{{"message":"a","x":{"7" * 1001}}}', "a", False),
     ("{}", None, False),
     ('{"message":null}', None, False),
     ('{"Message":"a"}', None, False),
@@ -90,3 +97,17 @@ def test_word_count_text_is_null_for_null_word(spark):
     got = [r.v for r in df.select(format_word_count("message", "total").alias("v")).collect()]
     assert got == ["sit - 20", None]
     assert df.select(F.count("*")).first()[0] == 2
+
+
+def test_wall_clocks_do_not_depend_on_the_session_zone(spark):
+    instants = [1793511000, 1793514600, 1772953200]  # around both clock changes of New York in 2026
+    expected = [datetime.fromtimestamp(s, timezone.utc).replace(tzinfo=None) for s in instants]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(s,) for s in instants], "s long").select(utc_wall_clock(F.timestamp_seconds("s")).alias("t"))
+        assert [r.t for r in df.collect()] == expected
+        lists = spark.createDataFrame([(1, "l", 0, "a")], "entry_id long, list_name string, position int, word string")
+        words = cycle_words(spark, lists, "l", rows=82, rate=2.7, start="2026-03-08 07:30:00")
+        assert words.where("seq = 81").select(F.unix_micros("ts")).first()[0] == 1772955000_000000 + 30_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

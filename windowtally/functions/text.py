@@ -20,8 +20,12 @@ STRICT_JSON_OPTIONS = {
     "allowUnquotedFieldNames": "false",
     "allowUnquotedControlChars": "false",
     "allowBackslashEscapingAnyCharacter": "false",
+    "maxNumLen": str(2**31 - 1),
 }
 
+# An object without inner braces and with nothing around it.
+_PLAIN_OBJECT = r"^\s*\{[^{}]*\}\s*$"
+
 CORRUPT_FIELD = "_unparsed"
 
 # Timestamps inside JSON records are written and read as SQL-style text.
@@ -48,6 +52,19 @@ def _parsed_message(value: Column) -> Column:
     return F.from_json(value.cast("string"), schema, options)
 
 
+def _has_more_than_one_value(text: Column) -> Column:
+    """Whether JSON text goes on after its first value, where Spark's reader stops.
+
+    Such text no longer counts as one element when it is put into an array, at
+    its end or with an element after it.
+    """
+    def elements(array: Column) -> Column:
+        return F.coalesce(F.size(F.from_json(array, "array<string>", STRICT_JSON_OPTIONS)), F.lit(0))
+
+    alone, followed = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit("["), text, F.lit(",0]"))
+    return F.when(text.rlike(_PLAIN_OBJECT), False).otherwise((elements(alone) != 1) | (elements(followed) != 2))
+
+
 def _is_bad(value: Column, parsed: Column) -> Column:
     return (
         value.isNull()
@@ -55,6 +72,7 @@ def _is_bad(value: Column, parsed: Column) -> Column:
         | ~F.is_valid_utf8(value.cast("string"))
         | parsed.isNull()
         | parsed[CORRUPT_FIELD].isNotNull()
+        | _has_more_than_one_value(value.cast("string"))
     )
 
 
@@ -102,4 +120,4 @@ def format_word_count(message: Column | str, total: Column | str) -> Column:
 
 def utc_wall_clock(ts: Column | str) -> Column:
     """An instant as its zoneless UTC wall-clock time, whatever the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr("timestamp_ntz'1970-01-01 00:00:00'"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windowtally.functions.text import JSON_TIME_FORMAT, STRICT_JSON_OPTIONS, CORRUPT_FIELD
+from windowtally.functions.text import STRICT_JSON_OPTIONS, CORRUPT_FIELD
 
 KEY = ["topic", "partition", "key"]
 
@@ -38,7 +38,7 @@ def parse_result_value(value: Column, fields: str) -> Column:
     """
     opts = dict(STRICT_JSON_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_FIELD)
     parsed = F.from_json(value.cast("string"), f"{fields}, {CORRUPT_FIELD} STRING", opts)
-    end_ntz = F.try_to_timestamp(parsed["end_time"], F.lit(JSON_TIME_FORMAT)).cast("timestamp_ntz")
+    end_ntz = parsed["end_time"].try_cast("timestamp_ntz")
     well_formed = parsed["end_time"].rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
     ok = (
         parsed.isNotNull()

@@ -221,7 +221,7 @@ def final_top_k_words(spark, tables_dir, k=DEFAULT_K, topic=JSON_TOPIC):
          .option("checkpointLocation", f"{folder}/checkpoint").trigger(**jobs.CATCH_UP).start())
     run_to_end(q)
     schema = "end_time TIMESTAMP_NTZ, rank INT, message STRING, total BIGINT"
-    return spark.read.schema(schema).parquet(f"{folder}/ranks")
+    return spark.read.schema(schema).parquet(f"{folder}/ranks").select("end_time", "rank", "message", "total")
 
 
 def word_counts_update_changelog(spark, tables_dir, topic=TEXT_TOPIC):

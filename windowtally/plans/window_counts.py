@@ -64,16 +64,29 @@ def window_word_message_counts(spark, tables_dir, topic=TEXT_TOPIC, size="10 sec
     return window_counts(words, Sliding(size, slide), by=["message"], count="messages")
 
 
+def newest_words(words: DataFrame, windows: Sliding, k: int) -> DataFrame:
+    """The rows that the ``k`` newest non-empty windows can hold.
+
+    Each slide of time with rows is the start of a non-empty window, so rows
+    before the k-th newest such slide fall in older windows only.
+    """
+    us = F.unix_micros("ts")
+    slides = words.where(us.isNotNull()).select((us - F.pmod(us, F.lit(windows.slide_us))).alias("start")).distinct()
+    oldest = slides.orderBy(F.desc("start")).limit(k).agg(F.min("start")).first()[0]
+    return words.where(F.col("ts") >= F.timestamp_micros(F.lit(oldest).cast("long")))
+
+
 def latest_window_total(spark, tables_dir, topic=TEXT_TOPIC, size="10 seconds", slide="5 seconds"):
     """The newest non-empty window with its row count (often a partial window)."""
-    counts = window_row_counts(spark, tables_dir, topic, size, slide)
-    return ranking.latest_window(counts)
+    words = newest_words(topic_words(spark, tables_dir, topic), Sliding(size, slide), 1)
+    return ranking.latest_window(window_counts(words, Sliding(size, slide), count="rows"))
 
 
 def newest_top_k_words(spark, tables_dir, k=DEFAULT_K, topic=TEXT_TOPIC,
                        size="10 seconds", slide="5 seconds"):
     """First ``k`` (window, word) counts ranked newest window first, then count."""
-    counts = window_word_row_counts(spark, tables_dir, topic, size, slide)
+    words = newest_words(topic_words(spark, tables_dir, topic), Sliding(size, slide), k)
+    counts = window_counts(words, Sliding(size, slide), by=["message"], count="rows")
     top = ranking.with_rank(ranking.newest_top_k(counts, k))
     return top.select("window_start", "window_end", F.col("rank").cast("int"), "message", "total")
 

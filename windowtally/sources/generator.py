@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windowtally.operators.joins import small_side
 
-# A word list is a lookup of a few dozen entries; longer lists are refused
-# rather than broadcast blindly.
-MAX_LIST_LENGTH = 100_000
+_EPOCH = datetime(1970, 1, 1)
 
 
 def list_entries(word_lists: DataFrame, list_name: str) -> DataFrame:
@@ -36,23 +37,19 @@ def cycle_words(
     Row ``seq`` carries the word at list index ``seq mod L`` and the time
     ``start + seq / rate`` seconds, truncated to the microsecond. Rows are
     generated by ``spark.range`` across the cluster; the list joins as a
-    broadcast, so no row passes through the driver.
+    broadcast if it is small, so no row passes through the driver.
     """
     entries = list_entries(word_lists, list_name)
     length = entries.count()
     if length == 0:
         raise ValueError(f"word list {list_name!r} is empty")
-    if length > MAX_LIST_LENGTH:
-        raise ValueError(f"word list {list_name!r} has {length} entries; at most {MAX_LIST_LENGTH} are supported")
-    start_us = F.unix_micros(F.to_timestamp(F.lit(start)))
-    if float(rate).is_integer():
-        offset_us = F.expr(f"div(id * 1000000, {int(rate)}L)")
-    else:
-        offset_us = F.floor(F.col("id") * F.lit(1_000_000.0 / rate)).cast("bigint")
+    start_us = (datetime.fromisoformat(start) - _EPOCH) // timedelta(microseconds=1)
+    per_second = Fraction(str(rate))
+    offset_us = F.expr(f"div(id * {1_000_000 * per_second.denominator}L, {per_second.numerator}L)")
     seq = spark.range(rows).select(
         F.col("id").alias("seq"),
         F.pmod(F.col("id"), F.lit(length)).alias("index"),
-        F.timestamp_micros(start_us + offset_us).alias("ts"),
+        F.timestamp_micros(F.lit(start_us) + offset_us).alias("ts"),
     )
     out = seq.join(small_side(entries), "index")
     return out.select("seq", F.col("word").alias("message"), "ts")

@@ -8,7 +8,6 @@ operator sees identical columns in batch and streaming plans.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,12 +87,9 @@ class RecordSource:
             return reader.options(**self.options).load().select(*RECORD_COLUMNS)
 
         reader = spark.readStream.schema(RECORD_SCHEMA)
-        folder, glob = _stream_location(self.path)
-        if glob:
-            reader = reader.option("pathGlobFilter", glob)
         if max_records_per_trigger:
             reader = reader.option("maxFilesPerTrigger", "1")
-        df = reader.options(**self.options).parquet(folder)
+        df = reader.options(**self.options).parquet(_stream_location(self.path))
         if topics:
             df = df.where(F.col("topic").isin(topics))
         if starting == "latest":
@@ -109,11 +105,14 @@ def _topic_list(topics) -> list[str] | None:
     return [topics] if isinstance(topics, str) else list(topics)
 
 
-def _stream_location(path: str) -> tuple[str, str | None]:
-    """A file stream source reads folders; a single file becomes its folder plus a name filter."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        return os.path.dirname(path) or ".", os.path.basename(path)
-    return path, None
+def _stream_location(path: str) -> str:
+    """The path as a pattern that only it matches.
+
+    A file stream source takes a plain path for a folder. A pattern may match a
+    file or a folder, in any file system, without looking there first.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]" if path.endswith(".parquet") else path
 
 
 # A topic has few partitions, so their end offsets fit a broadcast; the count

@@ -153,15 +153,16 @@ def _end_time(profile, end: str = "window_end"):
 
 def final_words(source: RecordSource, spark: SparkSession, topic: str, profile=FinalProfile(),
                 max_records_per_trigger: int | None = None, keep: list[str] | None = None,
-                payload: str = "json") -> DataFrame:
+                payload: str = "json", strict: bool = False) -> DataFrame:
     """A topic from its first offset as a watermarked stream of (message, ts).
 
     ``payload`` is ``json`` (field ``message`` of a strict JSON object) or
-    ``text`` (the value itself).
+    ``text`` (the value itself). With ``strict`` the first malformed JSON payload
+    fails the job; otherwise its message is null.
     """
     records = source.stream(spark, topic, starting="earliest", max_records_per_trigger=max_records_per_trigger)
-    decode = json_words if payload == "json" else text_words
-    return with_event_clock(decode(records, keep=keep), profile)
+    words = json_words(records, keep=keep, strict=strict) if payload == "json" else text_words(records, keep=keep)
+    return with_event_clock(words, profile)
 
 
 def final_total(words: DataFrame, profile=FinalProfile()) -> DataFrame:
