@@ -54,9 +54,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that their tokens follow balanced shares of sources, languages and topics."""
+    """Sample documents so that their tokens follow balanced shares of sources, languages and topics.
+
+    Documents without any words, such as those whose lines all repeat earlier ones, are left out.
+    """
     described = docs.withColumns({"topic": text_topic(F.col("text")), "n_tokens": token_count(F.col("text"))})
-    return calibrated_probabilities(described).where(drawn())
+    return calibrated_probabilities(described).where(drawn() & (F.col("n_tokens") > 0))
 
 
 STAGES = [
