@@ -32,6 +32,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--k", type=int, default=10)
     parser.add_argument("--trigger", default="5 seconds", help="processing-time trigger interval")
     parser.add_argument("--max-records-per-trigger", type=int)
+    parser.add_argument("--starting", choices=["earliest", "latest"], default="earliest",
+                        help="where a snapshot job without a checkpoint starts")
+    parser.add_argument("--strict", action="store_true", help="stop the final jobs at malformed JSON")
     return parser
 
 
@@ -43,11 +46,12 @@ def start(spark: SparkSession, args: argparse.Namespace) -> dict:
         outputs = {"total": args.total_topic, "grep": args.grep_topic, "top_k": args.words_topic}
         profile = jobs.SnapshotProfile(term=args.term, k=args.k)
         return jobs.start_snapshot_jobs(spark, source, target, args.checkpoints,
-                                        args.source_topic or "wordstream.text", outputs, profile, trigger)
+                                        args.source_topic or "wordstream.text", outputs, profile, trigger,
+                                        max_records_per_trigger=args.max_records_per_trigger, starting=args.starting)
     outputs = {"total": args.total_topic, "grep": args.grep_topic, "words": args.words_topic}
     return jobs.start_final_jobs(spark, source, target, args.checkpoints, args.source_topic or "wordstream.json",
                                  outputs, jobs.FinalProfile(term=args.term), trigger,
-                                 max_records_per_trigger=args.max_records_per_trigger)
+                                 max_records_per_trigger=args.max_records_per_trigger, strict=args.strict)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -32,19 +32,26 @@ def parse_result_value(value: Column, fields: str) -> Column:
     """A result record's JSON value as a struct of ``fields`` plus ``_ok``.
 
     ``_ok`` is true when the value is one strict JSON object whose ``total``
-    is an integer and whose ``end_time`` is ``yyyy-MM-dd HH:mm:ss`` text.
+    is an integer and whose ``end_time`` is ``yyyy-MM-dd HH:mm:ss`` text,
+    with a fraction if need be. A ``message`` must be a string or null.
     ``fields`` is a DDL list with ``end_time STRING``; the parsed time comes
     back as ``end_time_ntz``.
     """
     opts = dict(STRICT_JSON_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_FIELD)
-    parsed = F.from_json(value.cast("string"), f"{fields}, {CORRUPT_FIELD} STRING", opts)
+    typed = fields.replace("message STRING", "message VARIANT")
+    parsed = F.from_json(value.cast("string"), f"{typed}, {CORRUPT_FIELD} STRING", opts)
+    is_text = F.lit(True)
+    if typed != fields:
+        is_text = F.coalesce(F.schema_of_variant(parsed["message"]).isin("STRING", "VOID"), F.lit(True))
+        parsed = parsed.withField("message", F.try_variant_get(parsed["message"], "$", "string"))
     end_ntz = parsed["end_time"].try_cast("timestamp_ntz")
-    well_formed = parsed["end_time"].rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    well_formed = parsed["end_time"].rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
     ok = (
         parsed.isNotNull()
         & parsed[CORRUPT_FIELD].isNull()
         & parsed["total"].isNotNull()
         & F.coalesce(well_formed, F.lit(False))
         & end_ntz.isNotNull()
+        & is_text
     )
     return F.struct(parsed.alias("_p"), end_ntz.alias("end_time_ntz"), ok.alias("_ok"))

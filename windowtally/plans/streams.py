@@ -170,15 +170,14 @@ def text_final_word_counts(spark, tables_dir, topic=TEXT_TOPIC):
 def final_word_counts_dedup(spark, tables_dir, topic=JSON_TOPIC):
     """Final word counts counting each stored record position once.
 
-    Copies of a position carry the same time, so de-duplicating within the
-    watermark drops them while keeping state bounded to the watermark delay.
+    Copies of a position carry the same time, so they fall into the same
+    windows and are merged there.
     """
     target, checkpoints = _workspace(spark, "final_word_counts_dedup")
     profile = jobs.FinalProfile()
     words = jobs.final_words(json_source(tables_dir), spark, topic, profile,
                              keep=["topic", "partition", "offset"])
-    unique = words.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    results = jobs.final_word_counts(unique, profile)
+    results = jobs.final_position_word_counts(words, profile)
     q = target.write_stream(jobs.as_keyed_records(results, ["end_time", "message"]), OUT_WORDS, "append",
                             f"{checkpoints}/{OUT_WORDS}", jobs.CATCH_UP)
     run_to_end(q)

@@ -1,9 +1,10 @@
 """Vocabulary questions: producer word lists, watch terms and word drift.
 
-Word lists and watch terms are small lookup tables. They are joined to the
-record stream as broadcast hash joins, after a size check, so the large
-side is never shuffled for the lookup; counting then combines map-side, so
-a word holding a large share of all rows costs one partial count per task.
+Word lists and watch terms are small lookup tables, which Spark broadcasts as
+long as their size in bytes allows it. Words are counted before they meet a
+list; Spark moves the lookup below that count where it can broadcast the list.
+Counting combines map-side, so a word holding a large share of all rows costs
+one partial count per task.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowtally.functions.text import utc_wall_clock
-from windowtally.operators.joins import small_side
 from windowtally.operators.windows import FINAL_WINDOWS, Sliding, window_counts
 from windowtally.plans.common import TEXT_TOPIC, read_table
 from windowtally.plans.window_counts import topic_words
@@ -39,9 +39,8 @@ def list_word_counts(spark, tables_dir, topic=TEXT_TOPIC):
     """
     entries = list_words(spark, tables_dir)
     listed = entries.select(F.col("word").alias("message")).distinct()
-    words = topic_words(spark, tables_dir, topic).select("message")
-    hits = words.join(small_side(listed), "message", "left_semi").groupBy("message").agg(
-        F.count(F.lit(1)).alias("total"))
+    words = topic_words(spark, tables_dir, topic).groupBy("message").agg(F.count(F.lit(1)).alias("total"))
+    hits = words.join(listed, "message", "left_semi")
     return entries.join(hits, F.col("word") == F.col("message"), "left").select(
         "list_name", "word", F.coalesce("total", F.lit(0)).alias("total"))
 
@@ -50,8 +49,7 @@ def unlisted_words(spark, tables_dir, topic=TEXT_TOPIC):
     """Messages sent on the text topic that no word list holds, with their counts."""
     listed = list_words(spark, tables_dir).select(F.col("word").alias("message")).distinct()
     words = topic_words(spark, tables_dir, topic).where(F.col("message").isNotNull())
-    return words.join(small_side(listed), "message", "left_anti").groupBy("message").agg(
-        F.count(F.lit(1)).alias("total"))
+    return words.groupBy("message").agg(F.count(F.lit(1)).alias("total")).join(listed, "message", "left_anti")
 
 
 def word_first_last_seen(spark, tables_dir, topic=TEXT_TOPIC):
@@ -74,7 +72,7 @@ def watch_term_totals(spark, tables_dir, topic=TEXT_TOPIC):
     thresholds = terms.where(F.col("term").isNotNull()).groupBy("term").agg(
         F.array_sort(F.collect_set("added_at")).alias("_added"))
     words = topic_words(spark, tables_dir, topic).select("message", "ts")
-    hits = words.join(small_side(thresholds), F.col("message") == F.col("term"))
+    hits = words.join(thresholds, F.col("message") == F.col("term"))
     bucket = F.size(F.filter("_added", lambda t: t <= F.col("ts")))
     per_bucket = hits.groupBy("term", "_added", bucket.alias("_bucket")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"))
@@ -95,7 +93,7 @@ def watch_term_totals(spark, tables_dir, topic=TEXT_TOPIC):
 def watch_term_window_counts(spark, tables_dir, topic=TEXT_TOPIC, windows: Sliding = FINAL_WINDOWS):
     """Matches of every watch term per sliding window holding a match."""
     words = topic_words(spark, tables_dir, topic).select("message", "ts")
-    hits = words.join(small_side(watch_term_set(spark, tables_dir)), F.col("message") == F.col("term"))
+    hits = words.join(watch_term_set(spark, tables_dir), F.col("message") == F.col("term"))
     counts = window_counts(hits.select("term", "ts"), windows, by=["term"], count="rows")
     return counts.select("term", utc_wall_clock("window_end").alias("end_time"), "total")
 

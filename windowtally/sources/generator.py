@@ -8,8 +8,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windowtally.operators.joins import small_side
-
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -36,8 +34,8 @@ def cycle_words(
 
     Row ``seq`` carries the word at list index ``seq mod L`` and the time
     ``start + seq / rate`` seconds, truncated to the microsecond. Rows are
-    generated by ``spark.range`` across the cluster; the list joins as a
-    broadcast if it is small, so no row passes through the driver.
+    generated by ``spark.range`` across the cluster; the list joins on its
+    index, so no row passes through the driver.
     """
     entries = list_entries(word_lists, list_name)
     length = entries.count()
@@ -51,5 +49,5 @@ def cycle_words(
         F.pmod(F.col("id"), F.lit(length)).alias("index"),
         F.timestamp_micros(F.lit(start_us) + offset_us).alias("ts"),
     )
-    out = seq.join(small_side(entries), "index")
+    out = seq.join(entries, "index")
     return out.select("seq", F.col("word").alias("message"), "ts")

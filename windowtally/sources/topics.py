@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windowtally.streaming.workspace import job_folder
+
 # The columns of Spark's Kafka source, in its order.
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 RECORD_SCHEMA = (
@@ -115,16 +117,10 @@ def _stream_location(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]" if path.endswith(".parquet") else path
 
 
-# A topic has few partitions, so their end offsets fit a broadcast; the count
-# is checked before broadcasting and a shuffle join is used beyond it.
-MAX_BROADCAST_PARTITIONS = 100_000
-
-
 def _after_current_end(spark: SparkSession, stream: DataFrame, snapshot: DataFrame) -> DataFrame:
-    ends = snapshot.groupBy("topic", "partition").agg(F.max("offset").alias("_start_after"))
-    ends = ends.cache()
-    if ends.count() <= MAX_BROADCAST_PARTITIONS:
-        ends = F.broadcast(ends)
+    path = job_folder(spark, "partition-ends")
+    snapshot.groupBy("topic", "partition").agg(F.max("offset").alias("_start_after")).write.parquet(path)
+    ends = spark.read.schema("topic STRING, partition INT, _start_after BIGINT").parquet(path)
     joined = stream.join(ends, ["topic", "partition"], "left")
     return joined.where(
         F.col("_start_after").isNull() | (F.col("offset") > F.col("_start_after"))

@@ -27,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windowtally.functions.text import format_count, format_word_count, json_object, utc_wall_clock
 from windowtally.operators import ranking
-from windowtally.operators.joins import small_side
 from windowtally.operators.records import json_words, text_words
 from windowtally.operators.windows import FINAL_WINDOWS, SNAPSHOT_WINDOWS, Sliding, window_counts, window_matches
 from windowtally.sources.topics import RecordSource
@@ -54,9 +53,9 @@ class FinalProfile:
 # ---- snapshot profile -------------------------------------------------------
 
 def snapshot_words(source: RecordSource, spark: SparkSession, topic: str, profile=SnapshotProfile(),
-                   max_records_per_trigger: int | None = None) -> DataFrame:
-    """The text topic as a watermarked stream of (message, ts), read from its first offset."""
-    records = source.stream(spark, topic, starting="earliest", max_records_per_trigger=max_records_per_trigger)
+                   max_records_per_trigger: int | None = None, starting: str = "earliest") -> DataFrame:
+    """The text topic as a watermarked stream of (message, ts), from its ``earliest`` or ``latest`` offsets."""
+    records = source.stream(spark, topic, starting=starting, max_records_per_trigger=max_records_per_trigger)
     return text_words(records).withWatermark("ts", profile.watermark)
 
 
@@ -102,13 +101,15 @@ def start_snapshot_jobs(
     profile=SnapshotProfile(),
     trigger: dict | None = None,
     view: str = "snapshot_word_counts",
+    max_records_per_trigger: int | None = None,
+    starting: str = "earliest",
 ) -> dict[str, StreamingQuery]:
     """Start the snapshot questions named in ``outputs`` (total, grep, top_k -> topic).
 
     All share one source definition; each runs as its own query with its
     own checkpoint and complete-mode output topic.
     """
-    words = snapshot_words(source, spark, topic, profile)
+    words = snapshot_words(source, spark, topic, profile, max_records_per_trigger, starting)
     builders = {
         "total": lambda: snapshot_total(words, profile),
         "grep": lambda: snapshot_grep(words, profile),
@@ -186,6 +187,18 @@ def final_word_counts(words: DataFrame, profile=FinalProfile()) -> DataFrame:
     return counts.select("total", "message", _end_time(profile))
 
 
+def final_position_word_counts(words: DataFrame, profile=FinalProfile()) -> DataFrame:
+    """``final_word_counts`` of rows with ``topic, partition, offset``, each position counted once.
+
+    Copies are merged inside each window, so a late row still counts in the
+    windows that are open. State holds the positions of open windows only.
+    """
+    window = profile.windows.spark_window(EVENT).alias("_w")
+    once = words.groupBy(window, "message", "topic", "partition", "offset").agg(F.count("message").alias("_copies"))
+    counts = once.groupBy("_w", "message").agg(F.count_if(F.col("_copies") > 0).alias("total"))
+    return counts.select("total", "message", _end_time(profile, "_w.end"))
+
+
 def final_term_counts(spark: SparkSession, words: DataFrame, terms: DataFrame, profile=FinalProfile()) -> DataFrame:
     """Matches of many terms at once per closed window: (term, end_time, total).
 
@@ -194,14 +207,19 @@ def final_term_counts(spark: SparkSession, words: DataFrame, terms: DataFrame, p
     A term listed more than once is matched once.
     """
     distinct_terms = terms.where(F.col("term").isNotNull()).select("term").distinct()
-    tagged = words.join(small_side(distinct_terms), F.col("message") == F.col("term"), "left")
+    tagged = words.join(distinct_terms, F.col("message") == F.col("term"), "left")
     w = profile.windows.spark_window(EVENT)
     counts = tagged.groupBy(w.alias("_w"), "term").agg(F.count_if(F.col("term").isNotNull()).alias("total"))
     return counts.where(F.col("total") > 0).select("term", _end_time(profile, "_w.end"), "total")
 
 
 def as_keyed_records(results: DataFrame, key_columns: list[str]) -> DataFrame:
-    """Results as upsert records: JSON of the key columns as key, JSON of all columns as value."""
+    """Results as upsert records: JSON of the key columns as key, JSON of all columns as value.
+
+    Zoneless times are written to the second, with a fraction only where they have one.
+    """
+    times = {name: F.col(name).cast("string") for name, kind in results.dtypes if kind == "timestamp_ntz"}
+    results = results.withColumns(times)
     return results.select(
         F.encode(json_object(key_columns), "UTF-8").alias("key"),
         F.encode(json_object(results.columns), "UTF-8").alias("value"),
@@ -222,15 +240,16 @@ def start_final_jobs(
     trigger: dict | None = None,
     key_columns: dict[str, list[str]] | None = None,
     max_records_per_trigger: int | None = None,
+    strict: bool = False,
 ) -> dict[str, StreamingQuery]:
     """Start the final questions named in ``outputs`` (total, grep, words -> topic).
 
     Each writes keyed JSON records in append mode to its own upsert topic.
     ``key_columns`` overrides a question's key; keying word counts by
     ``["end_time"]`` alone reproduces a window-only key, which compaction
-    reduces to one word per window.
+    reduces to one word per window. With ``strict`` malformed JSON stops the jobs.
     """
-    words = final_words(source, spark, topic, profile, max_records_per_trigger)
+    words = final_words(source, spark, topic, profile, max_records_per_trigger, strict=strict)
     builders = {"total": final_total, "grep": final_grep, "words": final_word_counts}
     keys = dict(FINAL_KEYS, **(key_columns or {}))
     started = {}
