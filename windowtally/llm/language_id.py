@@ -132,13 +132,20 @@ def train(texts: list[str], languages: list[str], steps: int = 600, batch: int =
 
 
 def train_on(labelled: DataFrame, per_language: int = 500) -> ByteNetwork | None:
-    """A network trained on up to ``per_language`` extracts for each ``lang`` of ``labelled`` texts; None without any."""
+    """A network trained on up to ``per_language`` extracts for each ``lang`` of ``labelled`` texts; None without any.
+
+    Different texts are chosen by their smallest hashes, so copies count once
+    and only hashes are ranked.
+    """
     order = F.xxhash64("text")
     start = F.lit(1) + F.pmod(order, F.greatest(F.length("text") - EXTRACT_CHARS, F.lit(1))).cast("int")
     extracts = labelled.where("text is not null and lang is not null").select(
         "lang", order.alias("place"), F.col("text").substr(start, F.lit(EXTRACT_CHARS)).alias("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
-    rows = extracts.withColumn("rank", rank).where(F.col("rank") <= per_language).select("text", "lang").collect()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    chosen = (extracts.select("lang", "place").distinct().withColumn("rank", rank)
+              .where(F.col("rank") <= per_language).drop("rank"))
+    rows = (extracts.join(F.broadcast(chosen), ["lang", "place"]).groupBy("lang", "place").agg(F.min("text").alias("text"))
+            .orderBy("lang", "place").collect())
     return train([row.text for row in rows], [row.lang for row in rows]) if rows else None
 
 
