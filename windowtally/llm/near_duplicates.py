@@ -139,9 +139,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     crossing = apart.join(placed, "key").where(
         "component <> own and doc_id <> a and component <> main or component = main and doc_id <> a").select(
         F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b"))
-    links = links.unionByName(confirm(crossing.join(links, ["a", "b"], "left_anti")))
+    crossing_links = confirm(crossing.join(links, ["a", "b"], "left_anti"))
 
-    components = connected_components(links.unionByName(same_set))
+    found = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    components = connected_components(found.unionByName(crossing_links).unionByName(same_set))
     component = F.coalesce("component", "doc_id")
     return prints.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
