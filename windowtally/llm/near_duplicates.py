@@ -10,18 +10,22 @@ place. Signatures that share a key are candidates, and candidates are confirmed
 on their full shingle sets.
 
 Only components are wanted, so a group sharing a key isn't expanded into pairs.
-Its members are first compared with one of them. What these links leave
-unconnected is then compared with the rest of its group, so no link that would
-join two components is lost.
+Its members are first compared with its centre, the member that shares most
+keys. The centre's near-duplicates form one component with it. Each other
+member still has to be held against its neighbours, all documents compared with
+the same centre. Two sets that are similar enough share one of their first
+shingles when those that the centre lacks come first (prefix filtering), so a
+join on these shingles finds every link that is left.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windowtally.llm.components import connected_components
@@ -81,14 +85,57 @@ def _key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.repeat(batch.column("doc_id").to_numpy(), SYMBOLS))], ["key", "doc_id"])
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _compared(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Whether ``a`` and ``b`` are linked, with the set size of ``a`` and its first shingles.
+
+    Shingles that ``b`` lacks come first, then the others, both in the order of
+    their hashes. Behind the first ``100 - percent`` hundredths too few are left
+    for a link.
+    """
     for batch in batches:
-        keep = []
+        linked, sizes, first = [], [], []
         for left, right in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
             a, b = shingle_sets([left, right], size)
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            common = np.isin(a, b, assume_unique=True)
+            shared = int(common.sum())
+            linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            sizes.append(len(a))
+            first.append(np.concatenate([a[~common], a[common]])[:(100 - percent) * len(a) // 100 + 1].view(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int64()),
+             pa.array(first, pa.list_(pa.int64()))], ["a", "b", "linked", "size", "first"])
+
+
+def _size_class(size: str) -> Column:
+    """Sizes within about two hundredths of each other share a class."""
+    return F.floor(F.log(F.expr(size)) / math.log(1.02))
+
+
+def _neighbour_pairs(compared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of documents around one centre that may be linked but aren't in one component yet.
+
+    At each place of a set, the shingles from there on can be shared. They bound
+    the size of the other set (``room``). The join on classes of sizes within
+    that bound keeps the many documents near a centre away from those far from it.
+    """
+    components = components.withColumnRenamed("node", "doc_id")
+    centres = compared.select(F.col("b").alias("doc_id")).distinct().join(components, "doc_id", "left").select(
+        F.col("doc_id").alias("centre"), F.coalesce("component", "doc_id").alias("main"))
+    members = stored(
+        compared.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), "size", "first")
+        .join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        .join(centres, "centre"), "neighbours")
+    unsettled = members.where("component <> main").select("centre").distinct()
+    shingles = members.join(unsettled, "centre", "left_semi").select(
+        "centre", "doc_id", "component", "main", "size", F.posexplode("first").alias("place", "shingle")).withColumn(
+        "room", F.expr(f"{100 + percent} * (size - place) div {percent} - size"))
+    apart = shingles.where("component <> main").select(
+        "centre", "shingle", F.col("doc_id").alias("a"), F.col("component").alias("own"), F.col("size").alias("own_size"),
+        F.col("room").alias("own_room"),
+        F.explode(F.sequence(_size_class(f"least({percent} * size / 100, room)"), _size_class("room"))).alias("class"))
+    return apart.join(shingles.withColumn("class", _size_class("size")), ["centre", "shingle", "class"]).where(
+        "own <> component and size <= own_room and own_size <= room").select(
+        F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -117,32 +164,27 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
                          ["set_a", "set_b", "doc_id"]).select("doc_id", "signature")
 
     keys = firsts.mapInArrow(_key_rows, "key long, doc_id long")
-    groups = keys.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    members = stored(keys.join(groups.where("pivot < last"), "key").select("key", "doc_id", "pivot"), "candidates")
+    groups = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(keys.join(groups, "key"), "candidates")
+    weights = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    centres = members.join(weights, "doc_id").groupBy("key").agg(
+        F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("b"))
     texts = stored(documents.select(F.col("doc_id").cast("long"), "text").join(
         members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
+    def compare(pairs: DataFrame) -> DataFrame:
         left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
         right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-        return stored(pairs.distinct().join(left, "a").join(right, "b").mapInArrow(
-            lambda batches: _confirmed(batches, shingle_words, percent), "a long, b long"), "confirmed")
+        return stored(pairs.join(left, "a").join(right, "b").mapInArrow(
+            lambda batches: _compared(batches, shingle_words, percent),
+            "a long, b long, linked boolean, size long, first array<long>"), "compared")
 
-    links = confirm(members.where("doc_id > pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
-    joined = connected_components(links)
-    component = F.coalesce("component", "doc_id")
-    placed = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", component.alias("component"), "pivot")
-    pivots = placed.where("doc_id = pivot").select("key", F.col("component").alias("main"))
-    placed = stored(placed.join(pivots, "key").select("key", "doc_id", "component", "main"), "placed")
-    apart = placed.where("component <> main").select("key", F.col("doc_id").alias("a"), F.col("component").alias("own"))
-    crossing = apart.join(placed, "key").where(
-        "component <> own and doc_id <> a and component <> main or component = main and doc_id <> a").select(
-        F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b"))
-    crossing_links = confirm(crossing.join(links, ["a", "b"], "left_anti"))
+    compared = compare(members.join(centres, "key").select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct())
+    joined = connected_components(compared.where("linked"))
+    others = compare(_neighbour_pairs(compared, joined, percent)).where("linked").select("a", "b")
 
     found = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    components = connected_components(found.unionByName(crossing_links).unionByName(same_set))
+    components = connected_components(found.unionByName(others).unionByName(same_set))
     component = F.coalesce("component", "doc_id")
     return prints.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
