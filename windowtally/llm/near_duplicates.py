@@ -107,8 +107,8 @@ def _compared(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Ite
 
 
 def _size_class(size: str) -> Column:
-    """Sizes within about two hundredths of each other share a class."""
-    return F.floor(F.log(F.expr(size)) / math.log(1.02))
+    """Sizes within about five hundredths of each other share a class."""
+    return F.floor(F.log(F.expr(size)) / math.log(1.05))
 
 
 def _neighbour_pairs(compared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -117,24 +117,28 @@ def _neighbour_pairs(compared: DataFrame, components: DataFrame, percent: int) -
     At each place of a set, the shingles from there on can be shared. They bound
     the size of the other set (``room``). The join on classes of sizes within
     that bound keeps the many documents near a centre away from those far from it.
+
+    A document may have several centres. Two documents that have the same
+    largest one (``home``) are only paired there.
     """
     components = components.withColumnRenamed("node", "doc_id")
-    centres = compared.select(F.col("b").alias("doc_id")).distinct().join(components, "doc_id", "left").select(
-        F.col("doc_id").alias("centre"), F.coalesce("component", "doc_id").alias("main"))
+    centres = compared.groupBy(F.col("b").alias("doc_id")).agg(F.count("*").alias("n")).join(components, "doc_id", "left").select(
+        F.col("doc_id").alias("centre"), "n", F.coalesce("component", "doc_id").alias("main"))
     members = stored(
         compared.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), "size", "first")
         .join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         .join(centres, "centre"), "neighbours")
+    homes = members.groupBy("doc_id").agg(F.max_by("centre", F.struct("n", "centre")).alias("home"))
     unsettled = members.where("component <> main").select("centre").distinct()
-    shingles = members.join(unsettled, "centre", "left_semi").select(
-        "centre", "doc_id", "component", "main", "size", F.posexplode("first").alias("place", "shingle")).withColumn(
+    shingles = members.join(unsettled, "centre", "left_semi").join(homes, "doc_id").select(
+        "centre", "home", "doc_id", "component", "main", "size", F.posexplode("first").alias("place", "shingle")).withColumn(
         "room", F.expr(f"{100 + percent} * (size - place) div {percent} - size"))
     apart = shingles.where("component <> main").select(
         "centre", "shingle", F.col("doc_id").alias("a"), F.col("component").alias("own"), F.col("size").alias("own_size"),
-        F.col("room").alias("own_room"),
+        F.col("room").alias("own_room"), F.col("home").alias("own_home"),
         F.explode(F.sequence(_size_class(f"least({percent} * size / 100, room)"), _size_class("room"))).alias("class"))
     return apart.join(shingles.withColumn("class", _size_class("size")), ["centre", "shingle", "class"]).where(
-        "own <> component and size <= own_room and own_size <= room").select(
+        "own <> component and size <= own_room and own_size <= room and (own_home <> home or home = centre)").select(
         F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct()
 
 
