@@ -352,7 +352,8 @@ def test_watch_term_totals_with_repeated_registrations(spark, tmp_path):
         "owner": ["x", "y", None, "x", "y", "x"],
         "added_at": pa.array([sec(10), sec(20), None, sec(0), sec(0), sec(0)], pa.timestamp("us", tz="UTC")),
     })
-    words = [("a", 5), ("a", 10), ("a", 15), ("a", 20), ("a", 25), ("a", None), ("", 1), ("b", 30), (None, 40)]
+    words = [("a", 5), ("a", 10), ("a", 15), ("a", 20), ("a", 25), ("a", 75), ("a", 75), ("a", 200), ("a", None), ("", 1),
+             ("b", 30), (None, 40)]
     records = pa.table({
         "key": pa.array([None] * len(words), pa.binary()),
         "value": pa.array([None if w is None else w.encode() for w, _ in words], pa.binary()),

@@ -9,7 +9,7 @@ one partial count per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windowtally.functions.text import utc_wall_clock
@@ -62,32 +62,32 @@ def word_first_last_seen(spark, tables_dir, topic=TEXT_TOPIC):
 def watch_term_totals(spark, tables_dir, topic=TEXT_TOPIC):
     """Per registered term: matches, matches since registration, first match time.
 
-    A term registered several times is matched once per record, not once per
-    registration. Each matching record is put in a bucket: how many of its
-    term's distinct registration times it is at or after. Records are counted
-    per (term, bucket), and a registration's matches since it was added are
-    the counts of the buckets at or above its own place among those times.
+    Records are counted per term and time before they meet the registrations,
+    so a term registered many times is still matched once per record. The
+    matches since a registration are those of its own minute from its time on,
+    plus those of all later minutes, so no task sorts all records of a term.
     """
     terms = read_table(spark, tables_dir, "watch_terms").select("term_id", "term", "added_at")
-    thresholds = terms.where(F.col("term").isNotNull()).groupBy("term").agg(
-        F.array_sort(F.collect_set("added_at")).alias("_added"))
-    words = topic_words(spark, tables_dir, topic).select("message", "ts")
-    hits = words.join(thresholds, F.col("message") == F.col("term"))
-    bucket = F.size(F.filter("_added", lambda t: t <= F.col("ts")))
-    per_bucket = hits.groupBy("term", "_added", bucket.alias("_bucket")).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"))
-    place = F.array_position("_added", F.col("added_at"))
-    per_term = terms.join(per_bucket, "term").groupBy("term_id").agg(
-        F.sum("_n").alias("total"),
-        F.sum(F.when(F.col("_bucket") >= place, F.col("_n")).otherwise(0)).alias("since_added"),
-        F.min("_first").alias("first_seen"),
-    )
-    return terms.join(per_term, "term_id", "left").select(
-        "term_id", "term",
-        F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
-        F.coalesce("since_added", F.lit(0)).cast("bigint").alias("since_added"),
-        "first_seen",
-    )
+    words = topic_words(spark, tables_dir, topic).select(F.col("message").alias("term"), "ts")
+    counts = words.join(watch_term_set(spark, tables_dir), "term", "left_semi").groupBy("term", "ts").agg(
+        F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("term").agg(F.sum("n").alias("total"), F.min("ts").alias("first_seen"))
+
+    registered = terms.where("term is not null and added_at is not null").select(
+        "term", F.col("added_at").alias("ts"), F.lit(0).cast("bigint").alias("n")).distinct()
+    minute = F.expr("floor(unix_micros(ts) / 60000000)")
+    points = counts.where("ts is not null").unionByName(registered).withColumn("minute", minute)
+    rest_of_minute = Window.partitionBy("term", "minute").orderBy(F.desc("ts"))
+    later_minutes = Window.partitionBy("term").orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
+    minutes = points.groupBy("term", "minute").agg(F.sum("n").alias("n")).select(
+        "term", "minute", F.coalesce(F.sum("n").over(later_minutes), F.lit(0)).alias("later"))
+    since = points.withColumn("now", F.sum("n").over(rest_of_minute)).where("n = 0").join(
+        minutes, ["term", "minute"]).select(
+        "term", F.col("ts").alias("added_at"), (F.col("now") + F.col("later")).alias("since"))
+
+    return terms.join(totals, "term", "left").join(since, ["term", "added_at"], "left").select(
+        "term_id", "term", F.coalesce("total", F.lit(0)).alias("total"),
+        F.coalesce("since", F.lit(0)).alias("since_added"), "first_seen")
 
 
 def watch_term_window_counts(spark, tables_dir, topic=TEXT_TOPIC, windows: Sliding = FINAL_WINDOWS):
