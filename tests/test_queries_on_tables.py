@@ -197,6 +197,11 @@ def test_sketches_meet_their_bounds(spark, tables, text_rows):
     assert close >= 0.99 * len(exact)
 
 
+def test_no_heavy_hitters_without_messages(spark, small_tables, tmp_path):
+    spark.read.parquet(f"{small_tables}/word_records.parquet").limit(0).write.parquet(f"{tmp_path}/word_records.parquet")
+    assert sketches.approx_heavy_hitters(spark, str(tmp_path)).collect() == []
+
+
 def test_word_shares_sum_to_one(spark, tables):
     sums = collections.defaultdict(float)
     for r in window_counts.window_word_share(spark, tables).collect():
