@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from windowtally.llm.language_id import UNDETERMINED, identify_languages, train_on
 from windowtally.llm.lines import remove_repeated_lines
-from windowtally.llm.mixing import calibrated_probabilities, drawn, text_topic, token_count
+from windowtally.llm.mixing import SAMPLE_SHARE, calibrated_probabilities, drawn, text_topic, token_count
 from windowtally.llm.near_duplicates import near_duplicate_groups
 from windowtally.llm.phrase_index import find_benchmark_passages
 from windowtally.llm.tables import stored
@@ -56,10 +56,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that their tokens follow balanced shares of sources, languages and topics.
 
+    The sample holds ``SAMPLE_SHARE`` of the tokens; combinations too small for their share are kept whole.
     Documents without any words, such as those whose lines all repeat earlier ones, are left out.
     """
     described = docs.withColumns({"topic": text_topic(F.col("text")), "n_tokens": token_count(F.col("text"))})
-    return calibrated_probabilities(described).where(drawn() & (F.col("n_tokens") > 0))
+    return calibrated_probabilities(described, share=SAMPLE_SHARE).where(drawn() & (F.col("n_tokens") > 0))
 
 
 STAGES = [

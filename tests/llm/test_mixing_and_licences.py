@@ -22,6 +22,15 @@ def test_expected_tokens_follow_all_targets(spark, rng):
     assert found.agg(F.max("probability")).first()[0] == pytest.approx(1)
 
 
+def test_a_tiny_combination_does_not_thin_out_the_corpus(spark):
+    rows = [(i, "common", "en", "t", 100, None) for i in range(4000)] + [(4000, "rare", "xx", "t", 20, None)]
+    shares = [(0, "=common", 0.99), (0, "=rare", 0.01), (1, "=en", 0.99), (1, "=xx", 0.01), (2, "=t", 1.0)]
+    targets = spark.createDataFrame(shares, "margin int, value string, share double")
+    found = calibrated_probabilities(spark.createDataFrame(rows, SCHEMA), targets, share=0.5).cache()
+    assert found.agg(F.sum(F.col("n_tokens") * F.col("probability"))).first()[0] == pytest.approx(200_010)
+    assert found.where("source = 'rare'").first()["probability"] == 1
+
+
 def test_mixing_odd_tables(spark, odd_tables):
     found = balanced_sample(spark, odd_tables)
     assert found.count() == spark.read.parquet(f"{odd_tables}/documents.parquet").count()

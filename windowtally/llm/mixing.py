@@ -3,7 +3,10 @@
 Iterative proportional fitting. Tokens are summed once per combination of source,
 language and topic. The sums are then scaled to the target shares of one property
 after the other, until all of them hold together. A combination's scaled tokens
-against its own give the probability with which its documents are kept.
+against its own say how much it is in demand. Documents are kept with a
+probability in proportion to that, or surely where it reaches 1, at the scale
+that makes the sample as large as asked. A small combination in high demand is
+then kept whole and doesn't thin out the others.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from windowtally.plans.common import read_table
 MARGINS = ("source", "lang", "topic")
 #: Target shares follow the corpus shares to this power, so that small groups gain.
 TEMPER = 0.8
+#: Part of a corpus's tokens that its balanced sample holds.
+SAMPLE_SHARE = 0.5
 MAX_ROUNDS = 50
 TOLERANCE = 1e-3
 
@@ -68,20 +73,44 @@ def rake(cells: DataFrame, targets: DataFrame, margins: int) -> DataFrame:
     return weighted
 
 
+def demand_scale(weighted: DataFrame, total: float) -> float:
+    """The scale at which the sum of ``min(1, scale * demand) * tokens`` is ``total``; infinite if all tokens are fewer.
+
+    Demand is ``weight / tokens``. The scale rises from below, as cells found to
+    be kept whole leave the rest to the others, and settles once no new one is.
+    """
+    scale, whole = 0.0, -1
+    while True:
+        full = F.col("weight") * F.lit(scale) >= F.col("tokens")
+        cells, tokens, weight = weighted.agg(
+            F.count_if(full), F.sum(F.when(full, F.col("tokens")).otherwise(0)), F.sum(F.when(~full, F.col("weight")))).first()
+        if cells == whole:
+            return scale
+        if weight is None or tokens >= total:
+            return scale if weight is not None else float("inf")
+        scale, whole = (total - tokens) / weight, cells
+
+
 def calibrated_probabilities(documents: DataFrame, targets: DataFrame | None = None, margins: tuple[str, ...] = MARGINS,
-                             tokens: str = "n_tokens") -> DataFrame:
+                             tokens: str = "n_tokens", share: float | None = None) -> DataFrame:
     """Add ``probability``: that of keeping each document, so that the kept tokens follow ``targets``.
 
-    ``targets`` are those of ``rake``, by default ``tempered_shares``. The
-    combination most in demand is kept whole. A null property is a value of its
-    own. Documents in combinations without tokens or target have probability 0.
+    ``targets`` are those of ``rake``, by default ``tempered_shares``. ``share``
+    is the part of all tokens to keep; combinations too small for their demand
+    are kept whole. Without it the sample is the largest that meets the targets
+    exactly, which the combination most in demand decides. A null property is a
+    value of its own. Documents in combinations without tokens or target have
+    probability 0.
     """
     keys = F.array(*[F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")) for name in margins])
     cells = stored(documents.groupBy(keys.alias("keys")).agg(F.sum(tokens).alias("tokens")), "mix-cells")
     weighted = rake(cells, tempered_shares(cells) if targets is None else targets, len(margins))
     demand = F.col("weight") / F.col("tokens")
-    most = weighted.agg(F.max(demand)).first()[0]
-    rates = weighted.select(F.col("keys").alias("mix_keys"), (demand / F.lit(most)).alias("mix_rate"))
+    if share is None:
+        scale = 1 / (weighted.agg(F.max(demand)).first()[0] or 1)
+    else:
+        scale = demand_scale(weighted, share * (cells.agg(F.sum("tokens")).first()[0] or 0))
+    rates = weighted.select(F.col("keys").alias("mix_keys"), F.least(demand * F.lit(scale), F.lit(1.0)).alias("mix_rate"))
     joined = documents.drop("probability").join(rates, keys == F.col("mix_keys"), "left")
     return joined.withColumn("probability", F.coalesce("mix_rate", F.lit(0.0))).drop("mix_keys", "mix_rate")
 
@@ -96,4 +125,4 @@ def balanced_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens, its probability under the balanced mix and whether it is drawn."""
     documents = read_table(spark, tables_dir, "documents").select(
         "doc_id", "source", "lang", text_topic(F.col("text")).alias("topic"), token_count(F.col("text")).alias("n_tokens"))
-    return calibrated_probabilities(documents).withColumn("sampled", drawn())
+    return calibrated_probabilities(documents, share=SAMPLE_SHARE).withColumn("sampled", drawn())
