@@ -17,6 +17,9 @@ from windowtally.llm.phrase_index import find_benchmark_passages
 from windowtally.llm.tables import stored
 from windowtally.plans.common import read_table
 
+#: Junk and unknown languages score nearly 1 as such; short or mixed clean texts stay below.
+FOREIGN_SCORE = 0.9
+
 
 def _with_text(documents: DataFrame) -> DataFrame:
     """``documents`` as a text column and a struct of all other columns, which no new column can clash with."""
@@ -28,9 +31,13 @@ def _unpacked(packed: DataFrame, names: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without any letter."""
+    """Drop documents without any letter, and those the network is sure are in none of the labelled languages.
+
+    Without labels there is no network, and all documents with letters stay.
+    """
     network = train_on(docs.select("text", "lang"))
-    found = identify_languages(_with_text(docs), network, keep_text=True).where(F.col("lang_pred") != UNDETERMINED)
+    foreign = (F.col("lang_pred") == UNDETERMINED) & (F.col("score") >= FOREIGN_SCORE)
+    found = identify_languages(_with_text(docs), network, keep_text=True).where(F.col("text").rlike(r"\p{L}") & ~foreign)
     return _unpacked(found, docs.columns)
 
 

@@ -6,6 +6,9 @@ As bytes are categories, a filter is a table with a value per place and byte. A
 text's whole length is covered by windows, and their probabilities are
 averaged by the bytes they hold.
 
+A last output stands for text in none of the languages. It learns from noise made
+of the training texts, as a softmax layer is sure of itself on junk too.
+
 Training collects at most ``per_language`` labelled extracts of
 ``EXTRACT_CHARS`` characters for each language, so the driver's share does not
 grow with the corpus.
@@ -36,7 +39,10 @@ _LETTER = re.compile(r"[^\W\d_]")
 
 @dataclass
 class ByteNetwork:
-    """``filters[w]`` has a value for each place, byte and filter of width ``WIDTHS[w]``."""
+    """``filters[w]`` has a value for each place, byte and filter of width ``WIDTHS[w]``.
+
+    The outputs are ``languages`` and, after them, none of these.
+    """
 
     languages: list[str]
     filters: list[np.ndarray]
@@ -86,22 +92,41 @@ class Pooling:
         return pooled
 
 
+def noise_like(texts: list[str], rng: np.random.Generator) -> list[str]:
+    """Text in no language, as long as ``texts``: their own characters shuffled, or random symbols, letters or scripts."""
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz  "))
+    made = []
+    for i, text in enumerate(texts):
+        if i % 4 == 0:
+            characters = rng.permutation(list(text))
+        elif i % 4 == 1:
+            characters = map(chr, rng.integers(33, 127, len(text)))
+        elif i % 4 == 2:
+            block = int(rng.integers(0x250, 0xD000))
+            characters = (chr(block + int(n)) if n else " " for n in rng.integers(0, 80, len(text) // 2))
+        else:
+            characters = rng.choice(letters, len(text))
+        made.append("".join(characters))
+    return made
+
+
 def train(texts: list[str], languages: list[str], steps: int = 600, batch: int = 64, rate: float = 0.01,
           seed: int = 5) -> ByteNetwork:
     """Fit a network with Adam on cross-entropy; half of the windows are shortened to teach it brief texts."""
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
-    data, counts = cut_windows(texts)
+    noise = noise_like([texts[i] for i in rng.integers(0, len(texts), len(texts) // 3 + 1)], rng)
+    data, counts = cut_windows(texts + noise)
     windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW + REACH)[::WINDOW]
-    labels = np.repeat([names.index(language) for language in languages], counts)
+    labels = np.repeat([names.index(language) for language in languages] + [len(names)] * len(noise), counts)
     full = np.flatnonzero(np.count_nonzero(windows, axis=1) >= 8)
     filters = [rng.normal(0, 0.1, (width, 256, FILTERS)).astype(np.float32) for width in WIDTHS]
-    weights = rng.normal(0, 0.1, (len(WIDTHS) * FILTERS, len(names))).astype(np.float32)
-    network = ByteNetwork(names, filters, weights, np.zeros(len(names), np.float32))
+    weights = rng.normal(0, 0.1, (len(WIDTHS) * FILTERS, len(names) + 1)).astype(np.float32)
+    network = ByteNetwork(names, filters, weights, np.zeros(len(names) + 1, np.float32))
     parameters = [*filters, weights, network.bias]
     means, squares = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters]
     lanes = np.arange(FILTERS)
-    for step in range(1, steps + 1 if len(full) and len(names) > 1 else 1):
+    for step in range(1, steps + 1 if len(full) else 1):
         chosen = rng.choice(full, batch)
         x = windows[chosen].copy()
         lengths = np.where(rng.random(batch) < 0.5, rng.integers(12, WINDOW, batch), WINDOW + REACH)
@@ -152,11 +177,12 @@ def train_on(labelled: DataFrame, per_language: int = 500) -> ByteNetwork | None
 def identify_languages(documents: DataFrame, network: ByteNetwork | None, keep_text: bool = False) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score`` to the columns of ``documents``; ``text`` goes unless kept.
 
-    Null texts, texts without a letter, and all texts if there is no network
-    are ``und`` with score 0. Input columns named as a new one are replaced.
+    Texts in none of the network's languages are ``und``. Null texts, texts without
+    a letter, and all texts if there is no network are ``und`` with score 0. Input columns named as a new one are replaced.
     """
     carried = documents.drop("lang_pred", "score")
     names = [name for name in carried.columns if keep_text or name != "text"]
+    outputs = [*network.languages, UNDETERMINED] if network else []
     sent = documents.sparkSession.sparkContext.broadcast(network)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +200,7 @@ def identify_languages(documents: DataFrame, network: ByteNetwork | None, keep_t
                 means = sums / np.add.reduceat(held, firsts)
                 scores[known] = means.max(axis=1).clip(0, 1)
                 for i, best in zip(known, means.argmax(axis=1)):
-                    languages[i] = model.languages[best]
+                    languages[i] = outputs[best]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(name) for name in names), pa.array(languages), pa.array(scores)],
                 [*names, "lang_pred", "score"])
