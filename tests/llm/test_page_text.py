@@ -32,6 +32,22 @@ def test_runs_that_a_host_repeats_go_from_pages_without_an_article(spark, rng):
     assert extracted(spark, rows) == sorted(expected, key=repr)
 
 
+def test_shared_phrases_and_versions_of_a_page_keep_their_text(spark, rng):
+    phrase = "as we have seen in the last chapter"
+    texts = [f"{prose(rng, 20)} {phrase} {prose(rng, 20)}" for _ in range(5)]
+    rows = [(i, "http://a.example/", f"<div>{text}</div>") for i, text in enumerate(texts)]
+    body = prose(rng, 60)
+    rows += [(10 + i, "http://b.example/", f"<p>{body}</p><p>Printed on day {i}</p>") for i in range(4)]
+    expected = [*enumerate(texts), *((10 + i, f"{body}\n\nPrinted on day {i}") for i in range(4))]
+    assert extracted(spark, rows) == sorted(expected, key=repr)
+
+
+def test_long_runs_go_from_blocks_that_differ_elsewhere(spark, rng):
+    terms, texts = prose(rng, 35), [prose(rng, 90) for _ in range(4)]
+    rows = [(i, "http://a.example/", f"<p>{text}</p><p>Page {i} {terms}</p>") for i, text in enumerate(texts)]
+    assert extracted(spark, rows) == [(i, f"{text}\n\nPage {i}") for i, text in enumerate(texts)]
+
+
 def test_one_row_per_page_of_the_tables(spark, odd_tables):
     pages = spark.read.parquet(f"{odd_tables}/pages.parquet")
     found = page_main_text(spark, odd_tables)

@@ -2,16 +2,17 @@
 
 Markup settles most blocks: text inside an ``article`` or ``main`` element is
 kept, and containers of menus, adverts, forms and the like are dropped. On pages
-without an article the rest is settled by a suffix array of the host. The token
-streams of everything outside articles are taken together; a run of ``RUN``
-tokens or more that different pages share is boilerplate, and runs that occur on
-one page only are kept.
-
-A token is covered by a shared run of at least ``RUN`` tokens exactly if one of
-the suffixes that start up to ``RUN`` tokens before it agrees with a suffix of
-another page in its first ``RUN`` tokens. The array is therefore ordered by
-these first tokens only, and Spark deals its suffixes by host and first tokens.
-No host has to fit in a task.
+without an article the rest is settled by what recurs on the host outside
+articles: whole blocks, and runs of ``RUN`` words or more within a block. They are
+boilerplate if they stand on ``LEAST_PAGES`` different pages and on ``PAGE_SHARE``
+of all. Phrases that recur within sentences stay.
+
+Pages count as different if their longest blocks are. Versions of a page that
+differ in a date or an advert are thus one page, and each keeps its text. A
+page's longest block goes only as a whole.
+
+Runs are found as in a suffix array ordered by the first ``RUN`` words, which
+Spark deals by host and first words. No host has to fit in a task.
 """
 
 from __future__ import annotations
@@ -25,11 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windowtally.llm.words import slices, split_words, window_hashes
+from windowtally.llm.words import RunHashes, slices, split_words, window_hashes
 from windowtally.plans.common import read_table
 
-#: Tokens that a run shared by different pages has at least.
-RUN = 6
+#: Words that a run within a block has at least to count as boilerplate.
+RUN = 30
+#: Different pages of a host, and their share, on which boilerplate stands at least.
+LEAST_PAGES = 3
+PAGE_SHARE = 0.1
 
 ARTICLES = {"article", "main"}
 DROPPED = {"nav", "footer", "aside", "form", "head", "noscript", "template", "svg", "iframe", "button", "select",
@@ -101,23 +105,41 @@ def page_blocks(page: str | None) -> list[tuple[int, str]]:
     return blocks
 
 
-def _suffixes(pages: list[list[tuple[int, str]]], hosts: np.ndarray) -> list[np.ndarray]:
-    """First ``RUN`` tokens, hashed with the host, of every suffix of each page's stream outside articles."""
-    texts = ["\n".join(text for where, text in blocks if where != ARTICLE) for blocks in pages]
-    words = split_words(texts)
-    heads = window_hashes(words.hashes, RUN)
-    return [heads[start:max(start, end - RUN + 1)] ^ host.view(np.uint64)
-            for start, end, host in zip(words.first[:-1], words.first[1:], hosts)]
+def _body(blocks: list[str]) -> str:
+    return max(blocks, key=len, default="")
 
 
-def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _passages(pages: list[list[str]], bodies: list[str], hosts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Whole blocks, and runs of ``RUN`` words within blocks other than the body.
+
+    Returns for each its hash with the host, its page's place in ``pages``, and its first word and size there.
+    """
+    blocks = [block for page in pages for block in page]
+    owner = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
+    words = split_words(blocks)
+    starts, sizes = words.first[:-1], np.diff(words.first)
+    whole = RunHashes(words.hashes).of(starts, starts + sizes)
+    is_body = np.array([block == bodies[page] for block, page in zip(blocks, owner)], bool)
+    runs = np.where(is_body, 0, np.maximum(sizes - RUN + 1, 0))
+    within = np.repeat(starts, runs) + np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+    page = np.concatenate([owner, np.repeat(owner, runs)])
+    before = words.first[np.searchsorted(owner, np.arange(len(pages)))]
+    keys = np.concatenate([whole, window_hashes(words.hashes, RUN)[within]]) ^ hosts.view(np.uint64)[page]
+    return (keys.view(np.int64), page, (np.concatenate([starts, within]) - before[page]).astype(np.int32),
+            np.concatenate([sizes, np.full(len(within), RUN)]).astype(np.int32))
+
+
+def _passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages outside articles, with their host and a hash of their page's longest block."""
     for batch in slices(batches, "html"):
         pages = [page_blocks(page) for page in batch.column("html").to_pylist()]
-        suffixes = _suffixes(pages, batch.column("host").to_numpy())
+        bodies = [_body([text for where, text in blocks if where != BOILERPLATE]) for blocks in pages]
+        outside = [[text for where, text in blocks if where != ARTICLE] for blocks in pages]
+        keys, page, _, _ = _passages(outside, bodies, batch.column("host").to_numpy())
+        words = split_words(bodies)
+        body = RunHashes(words.hashes).of(words.first[:-1], words.first[1:]).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(suffixes).view(np.int64)),
-             batch.column("page").take(pa.array(np.repeat(np.arange(len(pages)), [len(s) for s in suffixes])))],
-            ["suffix", "page"])
+            [batch.column("host").take(pa.array(page)), pa.array(keys), pa.array(body[page])], ["host", "passage", "body"])
 
 
 def _text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,21 +157,21 @@ def _text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(loose, pa.list_(pa.string()))], ["page_id", "url", "page", "host", "text", "blocks"])
 
 
-def _loose_suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _loose_passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages = [[(OUTSIDE, text) for text in blocks] for blocks in batch.column("blocks").to_pylist()]
-        found = _suffixes(pages, batch.column("host").to_numpy())
-        for page, suffixes in zip(batch.column("page").to_pylist(), found):
+        if batch.num_rows:
+            pages = batch.column("blocks").to_pylist()
+            keys, page, start, size = _passages(pages, [_body(blocks) for blocks in pages], batch.column("host").to_numpy())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(suffixes), page, np.int64)), pa.array(suffixes.view(np.int64)),
-                 pa.array(np.arange(len(suffixes), dtype=np.int32))], ["page", "suffix", "start"])
+                [batch.column("page").take(pa.array(page)), batch.column("host").take(pa.array(page)), pa.array(keys),
+                 pa.array(start), pa.array(size)], ["page", "host", "passage", "start", "size"])
 
 
-def _unique_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _own_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for blocks, starts in zip(batch.column("blocks").to_pylist(), batch.column("starts").to_pylist()):
-            covered = {start + i for start in starts or () for i in range(RUN)}
+        for blocks, shared in zip(batch.column("blocks").to_pylist(), batch.column("shared").to_pylist()):
+            covered = {run["start"] + i for run in shared or () for i in range(run["size"])}
             at, kept = 0, []
             for block in blocks:
                 words = block.encode("utf-8", "surrogatepass").split()
@@ -171,18 +193,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = pages.select("page_id", "url", "html", F.xxhash64("html").alias("content"),
                          F.xxhash64("page_id", "url", "html").alias("page"), F.xxhash64(host).alias("host"))
-    shared = (pages.select("html", "host", F.col("content").alias("page"))
-              .mapInArrow(_suffix_rows, "suffix long, page long")
-              .groupBy("suffix").agg(F.min("page").alias("low"), F.max("page").alias("high"))
-              .where("low < high").select("suffix"))
+    sizes = pages.groupBy("host").agg(F.count_distinct("content").alias("all_pages"))
+    shared = (pages.select("html", "host").mapInArrow(_passage_rows, "host long, passage long, body long")
+              .groupBy("host", "passage").agg(F.count_distinct("body").alias("on_pages"))
+              .where(F.col("on_pages") >= LEAST_PAGES).join(sizes, "host")
+              .where(F.col("on_pages") >= F.col("all_pages") * PAGE_SHARE).select("host", "passage"))
     texts = pages.mapInArrow(_text_rows, "page_id {0}, url string, page long, host long, text string, "
                              "blocks array<string>".format(pages.schema["page_id"].dataType.simpleString()))
     loose = texts.where(F.size("blocks") > 0)
-    covered = (loose.mapInArrow(_loose_suffix_rows, "page long, suffix long, start int").join(shared, "suffix")
-               .groupBy("page").agg(F.collect_set("start").alias("starts")))
+    covered = (loose.mapInArrow(_loose_passage_rows, "page long, host long, passage long, start int, size int")
+               .join(shared, ["host", "passage"]).groupBy("page").agg(F.collect_set(F.struct("start", "size")).alias("shared")))
     settled = texts.where(F.size("blocks") == 0).select("page_id", "url", "text")
-    return settled.unionByName(loose.join(covered, "page", "left").select("page_id", "url", "blocks", "starts")
-                               .mapInArrow(_unique_runs, settled.schema))
+    return settled.unionByName(loose.join(covered, "page", "left").select("page_id", "url", "blocks", "shared")
+                               .mapInArrow(_own_text, settled.schema))
 
 
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
