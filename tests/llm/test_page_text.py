@@ -9,6 +9,9 @@ PAGES = [
     ("<article>a<script>if (1 < 2) '</p>'</script><style>p{}</style><!-- <p>no</p> -->b", "ab"),
     ("<article><p>cut off <a href=\"x", "cut off"),
     ("<article><div class='heading adaptive'>stays</div><div class='ad'>goes</div><div hidden>goes</div></article>", "stays"),
+    ("<article><h2 id='related-work'>Related work</h2><section id='search-algorithm' class='social-history'>kept</section>"
+     "<p class='notice'>note</p><div class='box related-posts'>goes</div></article>", "Related work\n\nkept\n\nnote"),
+    ("<h2 id='related-work'>Related work</h2>", "Related work"),
     ("<article></article>", ""), ("", ""), (None, ""), ("plain &lt;text&gt; only", "plain <text> only"),
 ]
 
@@ -19,7 +22,7 @@ def extracted(spark, rows):
 
 def test_markup_settles_pages_with_an_article(spark):
     rows = [(i, f"http://h{i}.example/", page) for i, (page, _) in enumerate(PAGES)]
-    assert extracted(spark, rows) == [(i, text) for i, (_, text) in enumerate(PAGES)]
+    assert extracted(spark, rows) == sorted([(i, text) for i, (_, text) in enumerate(PAGES)], key=repr)
 
 
 def test_runs_that_a_host_repeats_go_from_pages_without_an_article(spark, rng):

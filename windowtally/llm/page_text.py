@@ -44,11 +44,22 @@ BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd",
 SPACES = {"br", "td", "th", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Words in a class, id or role that mark a container as boilerplate.
-DROPPED_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promos?|banners?|cookies?|consent|notices?|"
-    r"popups?|modals?|newsletters?|subscribe|menus?|nav|navbar|navigation|breadcrumbs?|sidebars?|footers?|comments?|"
-    r"disqus|replies|share|sharing|social|related|widgets?|complementary|contentinfo|search)(?![a-z])")
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+DROPPED_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Inside articles and for headings ids don't count, as they are often made from titles.
+CLASSES = re.compile(r"""(?<![\w-])(?:class|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Whole classes and roles that mark boilerplate inside an article.
+DROPPED_CLASSES = {
+    "ad", "ads", "advert", "adverts", "advertisement", "advertisements", "advertising", "sponsored", "promo", "promos",
+    "ad-container", "ad-slot", "ad-wrapper", "ad-banner", "banner-ad", "adsbygoogle", "cookie-banner", "cookie-notice",
+    "cookie-consent", "popup", "modal", "newsletter", "newsletter-signup", "newsletter-form", "subscribe",
+    "subscribe-form", "nav", "navbar", "navigation", "post-navigation", "breadcrumb", "breadcrumbs", "menu", "sidebar",
+    "footer", "comments", "comment-list", "comments-area", "comments-section", "comment-form", "comment-respond",
+    "disqus", "disqus_thread", "share", "sharing", "share-buttons", "share-links", "share-bar", "sharedaddy",
+    "social-share", "social-sharing", "social-links", "social-icons", "social-buttons", "social-media", "related-posts",
+    "related-articles", "related-links", "related-stories", "related-content", "related-products", "widget", "widgets",
+    "search-form", "search-box", "searchform", "complementary", "contentinfo", "search-bar",
+}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 HIDDEN = re.compile(r"""\shidden(?=[\s=>/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 PIECES = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
@@ -58,6 +69,16 @@ PIECES = re.compile(
 OUTSIDE, ARTICLE, BOILERPLATE = range(3)
 
 
+def _named_boilerplate(tag: str, rest: str, where: int) -> bool:
+    """Whether an element's names mark it as boilerplate; ``rest`` is its tag from the name on."""
+    if "=" not in rest:
+        return False
+    if where == ARTICLE:
+        names = " ".join(value.strip("\"'") for value in CLASSES.findall(rest)).lower().split()
+        return not DROPPED_CLASSES.isdisjoint(names)
+    return DROPPED_NAMES.search(" ".join((CLASSES if tag in HEADINGS else NAMES).findall(rest)).lower()) is not None
+
+
 def page_blocks(page: str | None) -> list[tuple[int, str]]:
     """Text blocks in page order, each with where it stands: outside, in an article or in boilerplate."""
     blocks: list[tuple[int, str]] = []
@@ -91,9 +112,8 @@ def page_blocks(page: str | None) -> list[tuple[int, str]]:
         elif tag != "p" and not piece["rest"].endswith("/"):
             inside, rest = where, piece["rest"]
             if where != BOILERPLATE:
-                names = " ".join(NAMES.findall(rest)).lower() if "=" in rest else ""
                 if tag in DROPPED or tag == "header" and where == OUTSIDE or (
-                        tag not in ("html", "body") and (DROPPED_NAMES.search(names) or HIDDEN.search(rest))):
+                        tag not in ("html", "body") and (_named_boilerplate(tag, rest, where) or HIDDEN.search(rest))):
                     inside = BOILERPLATE
                 elif tag in ARTICLES:
                     inside = ARTICLE
