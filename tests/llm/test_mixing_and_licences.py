@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose, rows_of
-from windowtally.llm.licences import scan_licences
+from windowtally.llm.licences import PASSAGES, scan_licences
 from windowtally.llm.mixing import balanced_sample, calibrated_probabilities
 
 SCHEMA = "doc_id long, source string, lang string, topic string, n_tokens long, probability string"
@@ -50,3 +50,11 @@ def test_licences_in_lines_and_paragraphs(spark, rng):
     rows = spark.createDataFrame([(i, text, 0.5) for i, text, _ in texts], "doc_id long, text string, similarity double")
     assert rows_of(scan_licences(rows).select("doc_id", "licences")) == [(i, names) for i, _, names in texts]
     assert rows_of(scan_licences(rows, []).select("licence").distinct()) == [(None,)]
+
+
+def test_standard_texts_and_notices_within_a_line(spark, rng):
+    texts = [(f"{prose(rng, 50)}\n{text}\n{prose(rng, 50)}", [name]) for name, passages in PASSAGES.items() for text in passages]
+    texts += [("Copyright 2024 Example Ltd. All rights reserved. Licensed under the Apache License, Version 2.0.", ["Apache-2.0"])]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    found = {row.doc_id: row.licences for row in scan_licences(rows).collect()}
+    assert found == {i: names for i, (_, names) in enumerate(texts)}
