@@ -1,5 +1,5 @@
 from tests.llm.conftest import prose, rows_of
-from windowtally.llm.lines import MIN_WORDS, remove_repeated_lines
+from windowtally.llm.lines import MIN_CHARACTERS, MIN_WORDS, remove_repeated_lines
 
 
 def within_one_word(a, b):
@@ -11,6 +11,13 @@ def within_one_word(a, b):
     return any(b[:i] + b[i + 1:] == a for i in range(len(b)))
 
 
+def near(words, other):
+    if len(words) >= MIN_WORDS and len(other) >= MIN_WORDS:
+        return within_one_word(words, other)
+    a, b = " ".join(words), " ".join(other)
+    return max(len(words), len(other)) < MIN_WORDS and min(len(a), len(b)) >= MIN_CHARACTERS and within_one_word(a, b)
+
+
 def brute_force(rows):
     lines = [(doc_id, i, line.split()) for doc_id, text in dict.fromkeys(rows) if doc_id is not None and text
              for i, line in enumerate(text.split("\n"))]
@@ -19,8 +26,7 @@ def brute_force(rows):
         for i, line in enumerate((text or "").split("\n")):
             words = line.split()
             gone = words and (words in seen or doc_id is not None and any(
-                (d, j) < (doc_id, i) and (d != doc_id and words == other or len(words) >= MIN_WORDS
-                                          and len(other) >= MIN_WORDS and within_one_word(words, other))
+                (d, j) < (doc_id, i) and (d != doc_id and words == other or near(words, other))
                 for d, j, other in lines))
             seen.append(words)
             if not gone:
@@ -50,6 +56,14 @@ def test_removed_lines_match_brute_force(spark, rng):
     assert rows_of(found.select("document.doc_id", "text", "n_lines", "n_removed")) == sorted(brute_force(rows), key=repr)
 
 
+def test_short_lines_go_if_one_character_differs(spark):
+    lines = ["Copyright 2023 Example Ltd", "Copyright 2024 Example Ltd", "Home Products About Contact",
+             "Home Prodcts About Contact", "Chapter 1", "Chapter 2", "Copyright 2035 Example Ltd"]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {row.doc_id for row in remove_repeated_lines(rows).where("n_removed = 1").select("document.doc_id").collect()}
+    assert found == {1, 3}
+
+
 def test_other_columns_are_carried_even_if_named_like_new_ones(spark):
     rows = [(1, "a b", 7, "x"), (2, "a b\nc", None, "y")]
     found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, n_lines int, text_id string"))

@@ -11,6 +11,9 @@ Only a line with a near partner needs its variants. One edit leaves the first or
 the last half of a line as it was, so a first pass keeps just the lines that
 share a half with a different line. Exact copies are found before, and only the
 first copy of a line is compared further.
+
+In short lines a word is too large a part. They are compared with each other in
+the same way by characters, up to one character.
 """
 
 from __future__ import annotations
@@ -27,14 +30,16 @@ from windowtally.llm.tables import stored
 from windowtally.llm.words import RunHashes, mix, slices, split_words
 from windowtally.plans.common import read_table
 
-#: Shorter lines are removed only as exact copies: one word is too large a part of them.
+#: Shorter lines are compared by characters: one word is too large a part of them.
 MIN_WORDS = 8
+#: Still shorter ones go only as exact copies: numbered headings differ in one character too.
+MIN_CHARACTERS = 20
 _TAIL = np.uint64(0x5851F42D4C957F2D)
 
 
 @dataclass
 class Lines:
-    """Lines of some texts: the text each is in, its number there, and its words ``starts`` up to ``ends``."""
+    """Lines of some texts: the text each is in, its number there, and its words or characters ``starts`` up to ``ends``."""
 
     owner: np.ndarray
     number: np.ndarray
@@ -52,14 +57,30 @@ def split_lines(texts: list[str | None]) -> Lines:
     return Lines(owner, number, words.first[:-1], words.first[1:], RunHashes(words.hashes))
 
 
-def _halves(lines: Lines, at: np.ndarray) -> pa.ListArray:
-    """Hashes of the first and last words of each line, as many as a near line of any length shares."""
-    starts, ends = lines.starts[at], lines.ends[at]
-    sizes = ends - starts
-    half = 1 << np.maximum(np.log2(np.maximum(sizes, 1)).astype(np.int64) - 1, 0)
-    both = [np.where(sizes >= MIN_WORDS, half, 0), np.where((sizes >= MIN_WORDS) & (half * 2 == sizes), half // 2, 0)]
-    keys = np.stack([key for n in both for key in (lines.runs.of(starts, starts + n), lines.runs.of(ends - n, ends) ^ _TAIL)], 1)
-    used = np.repeat(np.stack(both, 1) > 0, 2, axis=1)
+def short_lines(texts: list[str | None], lines: Lines) -> Lines:
+    """The same lines by characters, words parted by one space; those of ``MIN_WORDS`` words or more are empty."""
+    parts = [line for text in texts for line in (text or "").split("\n")]
+    short = np.flatnonzero((lines.ends > lines.starts) & (lines.ends - lines.starts < MIN_WORDS))
+    codes = [b" ".join(parts[i].encode("utf-8", "surrogatepass").split()).decode("utf-8", "surrogatepass")
+             .encode("utf-32-le", "surrogatepass") for i in short]
+    sizes = np.zeros(len(parts), np.int64)
+    sizes[short] = [len(code) // 4 for code in codes]
+    ends = np.cumsum(sizes)
+    hashes = mix(np.frombuffer(b"".join(codes), np.uint32).astype(np.uint64) + _TAIL)
+    return Lines(lines.owner, lines.number, ends - sizes, ends, RunHashes(hashes))
+
+
+def _halves(lines: Lines, short: Lines, at: np.ndarray) -> pa.ListArray:
+    """Hashes of the first and last words or characters of each line, as many as a near line of any length shares."""
+    keys, used = [], []
+    for unit, least in ((lines, MIN_WORDS), (short, MIN_CHARACTERS)):
+        starts, ends = unit.starts[at], unit.ends[at]
+        sizes = ends - starts
+        half = 1 << np.maximum(np.log2(np.maximum(sizes, 1)).astype(np.int64) - 1, 0)
+        for n in (np.where(sizes >= least, half, 0), np.where((sizes >= least) & (half * 2 == sizes), half // 2, 0)):
+            keys += [unit.runs.of(starts, starts + n), unit.runs.of(ends - n, ends) ^ _TAIL]
+            used += [n > 0, n > 0]
+    keys, used = np.stack(keys, 1), np.stack(used, 1)
     offsets = np.concatenate([[0], np.cumsum(used.sum(axis=1))]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[used].view(np.int64)))
 
@@ -67,7 +88,8 @@ def _halves(lines: Lines, at: np.ndarray) -> pa.ListArray:
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every different line of each text once, at its first place; blank lines left out."""
     for batch in slices(batches):
-        lines = split_lines(batch.column("text").to_pylist())
+        texts = batch.column("text").to_pylist()
+        lines = split_lines(texts)
         keys = lines.runs.of(lines.starts, lines.ends)
         order = np.lexsort((lines.number, keys, lines.owner))
         new = np.ones(len(order), bool)
@@ -75,26 +97,32 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = order[new & (lines.ends > lines.starts)[order]]
         yield pa.RecordBatch.from_arrays(
             [batch.column(name).take(pa.array(lines.owner[at])) for name in ("doc_id", "text_id")]
-            + [pa.array(lines.number[at].astype(np.int32)), pa.array(keys[at].view(np.int64)), _halves(lines, at)],
+            + [pa.array(lines.number[at].astype(np.int32)), pa.array(keys[at].view(np.int64)), _halves(lines, short_lines(texts, lines), at)],
             ["doc_id", "text_id", "line", "key", "halves"])
 
 
+def _variants(lines: Lines, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lines, and for each a variant: a word or character left out, or a gap, with its place."""
+    sizes = lines.ends[at] - lines.starts[at]
+    line, gap_line = np.repeat(at, sizes), np.repeat(at, sizes + 1)
+    place = np.arange(len(line)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    gap = np.arange(len(gap_line)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
+    starts, ends = lines.starts[line], lines.ends[line]
+    variants = np.concatenate([lines.runs.without(starts, ends, starts + place),
+                               lines.runs.of(lines.starts[gap_line], lines.ends[gap_line])])
+    return np.concatenate([line, gap_line]), mix(variants + np.concatenate([place, gap]).astype(np.uint64))
+
+
 def _variant_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Variants of the lines numbered in ``lines``: a word left out, or a gap, each with its place."""
+    """Variants of the lines numbered in ``lines``, by words or, for short lines, by characters."""
     for batch in slices(batches):
-        found = split_lines(batch.column("text").to_pylist())
+        texts = batch.column("text").to_pylist()
+        found = split_lines(texts)
         base = np.searchsorted(found.owner, np.arange(batch.num_rows))
-        asked = [base[i] + numbers.values.to_numpy() for i, numbers in enumerate(batch.column("lines"))]
-        at = np.concatenate(asked)
-        sizes = found.ends[at] - found.starts[at]
-        line, gap_line = np.repeat(at, sizes), np.repeat(at, sizes + 1)
-        place = np.arange(len(line)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        gap = np.arange(len(gap_line)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
-        starts, ends = found.starts[line], found.ends[line]
-        variants = np.concatenate([found.runs.without(starts, ends, starts + place),
-                                   found.runs.of(found.starts[gap_line], found.ends[gap_line])])
-        keys = mix(variants + np.concatenate([place, gap]).astype(np.uint64))
-        line = np.concatenate([line, gap_line])
+        at = np.concatenate([base[i] + numbers.values.to_numpy() for i, numbers in enumerate(batch.column("lines"))])
+        long = found.ends[at] - found.starts[at] >= MIN_WORDS
+        both = [_variants(found, at[long]), _variants(short_lines(texts, found), at[~long])]
+        line, keys = (np.concatenate(column) for column in zip(*both))
         yield pa.RecordBatch.from_arrays(
             [batch.column(name).take(pa.array(found.owner[line])) for name in ("doc_id", "text_id")]
             + [pa.array(found.number[line].astype(np.int32)), pa.array(keys.view(np.int64))],
@@ -128,7 +156,8 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Earlier means a smaller doc_id, or the same document further up. Words are
     runs without ASCII white space, compared as written. Lines shorter than
-    ``MIN_WORDS`` words go only as exact copies, blank lines never. Lines are
+    ``MIN_WORDS`` words may differ from each other in one character, those under
+    ``MIN_CHARACTERS`` characters in none. Blank lines never go. Lines are
     judged on the input, so in a chain of near lines only the first stays.
 
     Returns ``document`` (a struct of all other input columns), ``text``,
