@@ -166,9 +166,9 @@ def final_words(source: RecordSource, spark: SparkSession, topic: str, profile=F
     return with_event_clock(words, profile)
 
 
-def final_total(words: DataFrame, profile=FinalProfile()) -> DataFrame:
-    """Non-null messages of every window, once it closes: (total, end_time)."""
-    counts = window_counts(words, profile.windows, count="messages", ts=EVENT)
+def final_total(words: DataFrame, profile=FinalProfile(), count: str = "messages") -> DataFrame:
+    """Non-null messages, or all ``rows``, of every window, once it closes: (total, end_time)."""
+    counts = window_counts(words, profile.windows, count=count, ts=EVENT)
     return counts.select("total", _end_time(profile))
 
 
