@@ -12,6 +12,7 @@ PAGES = [
     ("<article><h2 id='related-work'>Related work</h2><section id='search-algorithm' class='social-history'>kept</section>"
      "<p class='notice'>note</p><div class='box related-posts'>goes</div></article>", "Related work\n\nkept\n\nnote"),
     ("<h2 id='related-work'>Related work</h2>", "Related work"),
+    ("<div class='ad'>goes</div><div id='sidebar'>goes</div><div id='text'>stays</div>", "stays"),
     ("<article></article>", ""), ("", ""), (None, ""), ("plain &lt;text&gt; only", "plain <text> only"),
 ]
 
