@@ -9,7 +9,7 @@ from windowtally.streaming import jobs
 from windowtally.streaming.sinks import TopicTarget, run_to_end
 from windowtally.streaming.workspace import job_folder
 
-from conftest import records_table, write_arrival
+from tests.conftest import records_table, write_arrival
 
 
 def test_cli_takes_broker_topics_term_and_k():
@@ -46,7 +46,7 @@ def test_window_only_key_keeps_one_word_per_window(spark):
 
 
 def test_final_windows_of_the_no_timestamp_value_are_kept(spark):
-    from conftest import BASE_US
+    from tests.conftest import BASE_US
     work = job_folder(spark, "test-epoch")
     # Made-up JSON records: one with the no-timestamp value (-1 ms), one much later to close its windows.
     minus_one_ms = (-1_000 - BASE_US) / 1_000_000

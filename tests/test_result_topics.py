@@ -17,7 +17,7 @@ from windowtally.streaming import jobs
 from windowtally.streaming.sinks import run_to_end, write_table_stream
 from windowtally.streaming.workspace import job_folder
 
-from conftest import BASE_US, records_table, write_arrival
+from tests.conftest import BASE_US, records_table, write_arrival
 
 
 def rows(df):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from windowtally.operators import ranking
 from windowtally.operators.windows import Sliding, duration_micros, window_counts, window_matches
 
-from conftest import BASE_US, at
+from tests.conftest import BASE_US, at
 
 # A word cycle made up for these tests, sent once a second.
 CYCLE = ["tavi", "melor", "tavi", "Melor", "sorel", "melor", "tavi", "melor."]
