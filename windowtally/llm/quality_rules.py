@@ -108,10 +108,11 @@ def group_sketches(texts: DataFrame, by: tuple[str, ...], least_texts: int) -> D
     sketch for each ratio. The wider groups leave out the last of ``by``, then
     the last two, and so on.
     """
-    kept = texts.groupBy(*by).agg(F.struct(F.count(F.lit(1)).alias("texts"), *[
+    kept = texts.groupBy(F.lit("corpus").alias("whole"), *by).agg(F.struct(F.count(F.lit(1)).alias("texts"), *[
         F.kll_sketch_agg_double(_ratio(name)).alias(name) for name in RATIOS]).alias("sketches"))
     kept = groups = stored(kept, "quality-sketches")
-    for size in range(len(by) - 1, -1, -1):
+    by = ("whole", *by)
+    for size in range(len(by) - 1, 0, -1):
         outer = [F.col(name).alias(f"outer_{name}") for name in by[:size]]
         wider = groups.groupBy(*outer).agg(F.struct(F.sum("sketches.texts").alias("texts"), *[
             F.kll_merge_agg_double(f"sketches.{name}").alias(name) for name in RATIOS]).alias("wider"))
