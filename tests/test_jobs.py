@@ -1,9 +1,12 @@
 import json
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from windowtally import cli
 from windowtally.cli import build_parser
 from windowtally.operators.compaction import compact
+from windowtally.plans import publish
 from windowtally.sources.topics import RecordSource
 from windowtally.streaming import jobs
 from windowtally.streaming.sinks import TopicTarget, run_to_end
@@ -19,6 +22,21 @@ def test_cli_takes_broker_topics_term_and_k():
         "snapshot", "b:9092", "tavi", 3, "wordstream.out.total")
 
 
+def test_cli_starts_the_bridge_the_updates_and_the_publisher(monkeypatch):
+    started = []
+    for module, name in ((jobs, "start_json_bridge"), (jobs, "start_snapshot_updates"), (publish, "start_publishing")):
+        monkeypatch.setattr(module, name, lambda *args, name=name, **options: started.append((name, args[3:], options)))
+    common = ["--servers", "b:9092", "--checkpoints", "/ck"]
+    cli.start(None, build_parser().parse_args(["bridge", *common, "--to", "json", "--source-topic", "words"]))
+    cli.start(None, build_parser().parse_args(["updates", *common, "--starting", "latest"]))
+    reader = SimpleNamespace(read=SimpleNamespace(parquet=lambda path: path))
+    cli.start(reader, build_parser().parse_args(["publish", *common, "--to", "words", "--word-lists", "/lists", "--encoding", "json"]))
+    assert [name for name, _, _ in started] == ["start_json_bridge", "start_snapshot_updates", "start_publishing"]
+    assert started[0][1][:3] == ("/ck", "words", "json")
+    assert started[1][2] == {"starting": "latest", "max_records_per_trigger": None}
+    assert started[2][1] == ("words", "/ck", "json", "cycle-main", 1000)
+
+
 def run_final_words(spark, key_columns=None):
     work = job_folder(spark, "test-final-keys")
     # Made-up JSON records: three words in the first 5 s, then one far later record to close the windows.

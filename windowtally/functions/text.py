@@ -28,6 +28,9 @@ _PLAIN_OBJECT = r"^\s*\{[^{}]*\}\s*$"
 
 CORRUPT_FIELD = "_unparsed"
 
+# The error of strict decoding.
+MALFORMED = "malformed JSON payload"
+
 # Timestamps inside JSON records are written and read as SQL-style text.
 JSON_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 JSON_WRITE_OPTIONS = {
@@ -52,7 +55,7 @@ def _parsed_message(value: Column) -> Column:
     return F.from_json(value.cast("string"), schema, options)
 
 
-def _has_more_than_one_value(text: Column) -> Column:
+def has_more_than_one_value(text: Column) -> Column:
     """Whether JSON text goes on after its first value, where Spark's reader stops.
 
     Such text no longer counts as one element when it is put into an array, at
@@ -72,7 +75,7 @@ def _is_bad(value: Column, parsed: Column) -> Column:
         | ~F.is_valid_utf8(value.cast("string"))
         | parsed.isNull()
         | parsed[CORRUPT_FIELD].isNotNull()
-        | _has_more_than_one_value(value.cast("string"))
+        | has_more_than_one_value(value.cast("string"))
     )
 
 
@@ -87,7 +90,7 @@ def json_message(value: Column | str, strict: bool = False) -> Column:
     parsed = _parsed_message(value)
     bad = _is_bad(value, parsed)
     if strict:
-        return F.when(bad, F.raise_error(F.lit("malformed JSON payload"))).otherwise(parsed["message"])
+        return F.when(bad, F.raise_error(F.lit(MALFORMED))).otherwise(parsed["message"])
     return F.when(~bad, parsed["message"])
 
 
@@ -98,6 +101,15 @@ def json_payload_is_bad(value: Column | str) -> Column:
     return _is_bad(value, _parsed_message(value))
 
 
+def json_text_field(value: Column | str, name: str) -> Column:
+    """String field ``name`` of a payload that is one strict JSON object; null for anything else."""
+    value = _col(value)
+    options = dict(STRICT_JSON_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_FIELD)
+    parsed = F.from_json(value.cast("string"), f"`{name}` VARIANT, {CORRUPT_FIELD} STRING", options)
+    is_text = F.schema_of_variant(parsed[name]) == "STRING"
+    return F.when(~_is_bad(value, parsed) & is_text, F.try_variant_get(parsed[name], "$", "string"))
+
+
 def json_envelope(message: Column | str) -> Column:
     """Wrap a word as ``{"message":...}`` with only the escapes RFC 8259 requires."""
     return F.to_json(F.struct(_col(message).alias("message")), JSON_WRITE_OPTIONS)
@@ -118,6 +130,20 @@ def format_word_count(message: Column | str, total: Column | str) -> Column:
     return F.concat(_col(message), F.lit(" - "), _col(total).cast("string"))
 
 
+def wall_clock_time(text: Column, fraction: bool = False) -> Column:
+    """Text ``yyyy-MM-dd HH:mm:ss`` as a zoneless time; null if it is written otherwise or isn't a real time.
+
+    ``fraction`` allows up to six more digits after the seconds.
+    """
+    pattern = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}" + (r"(\.\d{1,6})?\z" if fraction else r"\z")
+    return F.when(text.rlike(pattern), text.try_cast("timestamp_ntz"))
+
+
+def utc_micros(wall_clock: Column) -> Column:
+    """A zoneless UTC time as microseconds since 1970, whatever the session zone."""
+    return F.unix_micros(F.concat(wall_clock.cast("string"), F.lit("Z")).cast("timestamp"))
+
+
 def utc_wall_clock(ts: Column | str) -> Column:
     """An instant as its zoneless UTC wall-clock time, whatever the session zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr("timestamp_ntz'1970-01-01 00:00:00'"))

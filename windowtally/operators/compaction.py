@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windowtally.functions.text import STRICT_JSON_OPTIONS, CORRUPT_FIELD
+from windowtally.functions.text import (
+    CORRUPT_FIELD, STRICT_JSON_OPTIONS, has_more_than_one_value, json_text_field, utc_micros, wall_clock_time,
+)
 
 KEY = ["topic", "partition", "key"]
 
@@ -28,14 +30,14 @@ def compact(records: DataFrame, keys: list[str] | None = None, order: str = "off
     return last_per_key(records, keys, order).where(F.col("value").isNotNull())
 
 
-def parse_result_value(value: Column, fields: str) -> Column:
+def parse_result_value(value: Column, fields: str, fraction: bool = True) -> Column:
     """A result record's JSON value as a struct of ``fields`` plus ``_ok``.
 
     ``_ok`` is true when the value is one strict JSON object whose ``total``
     is an integer and whose ``end_time`` is ``yyyy-MM-dd HH:mm:ss`` text,
-    with a fraction if need be. A ``message`` must be a string or null.
-    ``fields`` is a DDL list with ``end_time STRING``; the parsed time comes
-    back as ``end_time_ntz``.
+    with a fraction of a second if ``fraction`` allows it. A ``message`` must be a
+    string or null. ``fields`` is a DDL list with
+    ``end_time STRING``; the parsed time comes back as ``end_time_ntz``.
     """
     opts = dict(STRICT_JSON_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_FIELD)
     typed = fields.replace("message STRING", "message VARIANT")
@@ -44,14 +46,44 @@ def parse_result_value(value: Column, fields: str) -> Column:
     if typed != fields:
         is_text = F.coalesce(F.schema_of_variant(parsed["message"]).isin("STRING", "VOID"), F.lit(True))
         parsed = parsed.withField("message", F.try_variant_get(parsed["message"], "$", "string"))
-    end_ntz = parsed["end_time"].try_cast("timestamp_ntz")
-    well_formed = parsed["end_time"].rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
+    end_ntz = wall_clock_time(parsed["end_time"], fraction)
     ok = (
         parsed.isNotNull()
         & parsed[CORRUPT_FIELD].isNull()
         & parsed["total"].isNotNull()
-        & F.coalesce(well_formed, F.lit(False))
         & end_ntz.isNotNull()
         & is_text
+        & ~F.coalesce(has_more_than_one_value(value.cast("string")), F.lit(True))
     )
     return F.struct(parsed.alias("_p"), end_ntz.alias("end_time_ntz"), ok.alias("_ok"))
+
+
+def corrections(held: DataFrame, expected: DataFrame) -> DataFrame:
+    """The records that turn what upsert topics hold into what they should hold.
+
+    ``held`` are compacted rows ``topic, partition, key, value``; ``expected`` are
+    ``topic, key, value``, each key once. A key held with another value gets the
+    expected one, a key that isn't expected a null value (a deletion), and an
+    expected key held nowhere a record without a partition, which the broker then
+    chooses. Keys that hold the expected value need none, so there is nothing to
+    correct afterwards.
+    """
+    held = held.select("topic", "key", "partition", F.col("value").alias("held_value"), F.lit(True).alias("is_held"))
+    expected = expected.select("topic", "key", "value", F.lit(True).alias("is_expected"))
+    both = held.join(expected, ["topic", "key"], "full_outer")
+    right = F.col("is_held") & F.col("is_expected") & (F.col("held_value") == F.col("value"))
+    return both.where(~F.coalesce(right, F.lit(False))).select("topic", "partition", "key", "value")
+
+
+def result_delays(records: DataFrame) -> DataFrame:
+    """How long after its window's end each result arrived first and last, in microseconds.
+
+    Returns per ``topic, partition, key``: ``versions``, ``first_us`` and ``last_us``.
+    Deletions don't count, nor do records whose key names no window end.
+    """
+    end_us = utc_micros(wall_clock_time(json_text_field("key", "end_time")))
+    delays = records.where(F.col("value").isNotNull()).select(
+        *KEY, "offset", (F.unix_micros("timestamp") - end_us).alias("delay")).where("delay is not null")
+    return delays.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("versions"), F.min_by("delay", "offset").alias("first_us"),
+        F.max_by("delay", "offset").alias("last_us"))

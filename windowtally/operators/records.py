@@ -69,17 +69,23 @@ def with_processing_time(df: DataFrame) -> DataFrame:
 
 
 def text_records(words: DataFrame, headers: list[str] | None = None) -> DataFrame:
-    """Word rows as keyless plain-text records: value is the word's UTF-8 bytes."""
+    """Word rows as plain-text records: value is the word's UTF-8 bytes; without a column ``key`` they are keyless."""
     return _records(words, F.encode(F.col("message"), "UTF-8"), headers)
 
 
 def json_records(words: DataFrame, headers: list[str] | None = None) -> DataFrame:
-    """Word rows as keyless JSON records ``{"message":...}``."""
+    """Word rows as JSON records ``{"message":...}``; without a column ``key`` they are keyless."""
     return _records(words, F.encode(json_envelope("message"), "UTF-8"), headers)
 
 
+def header_text(name: str) -> Column:
+    """The first header of that name as text, null without one."""
+    return F.decode(F.filter("headers", lambda header: header["key"] == F.lit(name))[0]["value"], "UTF-8")
+
+
 def _records(words: DataFrame, value: Column, headers: list[str] | None) -> DataFrame:
-    cols = [F.lit(None).cast("binary").alias("key"), value.alias("value"), F.col("ts").alias("timestamp")]
+    key = F.col("key") if "key" in words.columns else F.lit(None).cast("binary").alias("key")
+    cols = [key, value.alias("value"), F.col("ts").alias("timestamp")]
     if headers:
         cols.append(
             F.array(*[

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from windowtally.operators import positions
+from windowtally.functions.text import utf8_text
+from windowtally.operators import deliveries, positions
+from windowtally.operators.percentiles import exact_percentiles, same_group
 from windowtally.operators.records import POSITION, text_words
 from windowtally.operators.windows import duration_micros
-from windowtally.plans.common import TEXT_TOPIC, json_source, keyed_source, text_source
+from windowtally.plans.common import MIRROR_TOPIC, TEXT_TOPIC, json_source, keyed_source, read_table, text_source
 
 RAW = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -57,10 +60,29 @@ def records_per_second(spark, tables_dir):
 
 
 def resent_record_removal(spark, tables_dir, topic=TEXT_TOPIC):
-    """Words of a text topic with stored copies and producer resends removed."""
+    """Words of a text topic, each send once: stored copies go, and so do the resends that the send log shows."""
     records = text_source(tables_dir).read(spark, topic)
-    kept = positions.without_resends(records)
-    return text_words(kept, keep=POSITION)
+    sends = read_table(spark, tables_dir, "send_log").where(F.col("topic") == topic)
+    return text_words(deliveries.one_per_send(records, sends), keep=POSITION)
+
+
+def delivery_audit(spark, tables_dir):
+    """Words sent, arrived, lost, stored again and never logged, per partition of the text topics."""
+    return deliveries.delivery_counts(text_source(tables_dir).read(spark), read_table(spark, tables_dir, "send_log"))
+
+
+def producer_lag_report(spark, tables_dir, topic=MIRROR_TOPIC, percents=(50, 99)):
+    """Delay from the producer's clock at sending to arrival on a topic with arrival times, per producer key."""
+    records = text_source(tables_dir).read(spark, topic)
+    sends = read_table(spark, tables_dir, "send_log").where(F.col("topic") == topic)
+    lags = deliveries.with_send(records, sends).select(
+        utf8_text("key").alias("producer"), (F.unix_micros("timestamp") - F.unix_micros("sent_at")).alias("lag_us"))
+    counts = lags.groupBy("producer").agg(
+        F.count(F.lit(1)).alias("records"), F.count("lag_us").alias("timed"),
+        F.min("lag_us").alias("min_us"), F.max("lag_us").alias("max_us"))
+    marks = exact_percentiles(lags, ["producer"], "lag_us", list(percents)).withColumnRenamed("producer", "_of_producer")
+    return counts.join(marks, same_group(["producer"], "_of_"), "left").select(
+        "producer", "records", "timed", "min_us", *[F.col(f"p{p}").alias(f"p{p}_us") for p in percents], "max_us")
 
 
 # Reference SQL (DuckDB) for the audits.
@@ -129,3 +151,29 @@ SELECT topic, make_timestamp(CAST(floor(epoch_us("timestamp") / 1000000.0) AS BI
        count(*) AS total
 FROM r GROUP BY ALL
 """
+
+DELIVERY_AUDIT_SQL = """
+WITH w AS (SELECT DISTINCT topic, "partition", "offset", true AS stored FROM word_records),
+l AS (SELECT DISTINCT topic, "partition", "offset", send_id FROM send_log),
+s AS (SELECT topic, "partition", send_id, count(stored) AS n
+      FROM l FULL JOIN w USING (topic, "partition", "offset") GROUP BY ALL)
+SELECT topic, "partition", count(send_id) AS sent, count(send_id) FILTER (n > 0) AS arrived,
+       count(send_id) FILTER (n = 0) AS lost,
+       coalesce(sum(n - 1) FILTER (send_id IS NOT NULL AND n > 1), 0)::BIGINT AS resent,
+       coalesce(sum(n) FILTER (send_id IS NULL), 0)::BIGINT AS unlogged
+FROM s GROUP BY topic, "partition"
+"""
+
+PRODUCER_LAG_REPORT_SQL = """
+WITH w AS (SELECT topic, "partition", "offset", any_value(key) AS key, any_value("timestamp") AS arrived
+           FROM word_records WHERE topic = 'wordstream.text.mirror' GROUP BY ALL),
+l AS (SELECT topic, "partition", "offset", any_value(sent_at) AS sent_at FROM send_log GROUP BY ALL),
+g AS (SELECT decode(key) AS producer, epoch_us(arrived) - epoch_us(sent_at) AS lag
+      FROM w LEFT JOIN l USING (topic, "partition", "offset")),
+c AS (SELECT producer, lag, row_number() OVER (PARTITION BY producer ORDER BY lag NULLS LAST) AS place,
+             count(lag) OVER (PARTITION BY producer) AS n FROM g)
+SELECT producer, count(*) AS records, count(lag) AS timed, min(lag) AS min_us,
+       min(lag) FILTER (place * 100 >= n * 50) AS p50_us, min(lag) FILTER (place * 100 >= n * 99) AS p99_us,
+       max(lag) AS max_us
+FROM c GROUP BY producer
+"""

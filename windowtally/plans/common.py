@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from windowtally.sources.topics import RecordSource
 
 TEXT_TOPIC = "wordstream.text"
+MIRROR_TOPIC = "wordstream.text.mirror"
 JSON_TOPIC = "wordstream.json"
 OUT_TOTAL = "wordstream.out.total"
 OUT_GREP = "wordstream.out.grep"

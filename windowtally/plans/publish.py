@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from windowtally.operators.records import json_records, text_records
+from windowtally.operators.records import header_text, json_records, text_records
 from windowtally.plans.common import read_table
 from windowtally.sources import generator
 from windowtally.streaming.sinks import TopicTarget
@@ -28,12 +28,18 @@ def publish_words(words: DataFrame, target: TopicTarget, topic: str, encoding: s
     target.write_batch(encode(words, headers=["seq"]), topic)
 
 
+def start_publishing(spark: SparkSession, word_lists: DataFrame, target: TopicTarget, topic: str, checkpoint: str,
+                     encoding: str = "text", list_name: str = "cycle-main", rate: int = 1000) -> StreamingQuery:
+    """Send a word list to ``topic`` over and over, ``rate`` words a second, until the query is stopped."""
+    encode = {"text": text_records, "json": json_records}[encoding]
+    words = generator.stream_cycle(spark, word_lists, list_name, rate)
+    return target.write_stream(encode(words, headers=["seq"]), topic, "append", checkpoint, {"processingTime": "1 second"})
+
+
 def read_published(spark: SparkSession, target: TopicTarget, topic: str) -> DataFrame:
     """Published records read back as (seq, key, value, timestamp)."""
     records = target.read_folder_topic(spark, topic)
-    seq_header = F.filter("headers", lambda h: h["key"] == F.lit("seq"))[0]["value"]
-    return records.select(
-        F.decode(seq_header, "UTF-8").cast("bigint").alias("seq"), "key", "value", "timestamp")
+    return records.select(header_text("seq").cast("bigint").alias("seq"), "key", "value", "timestamp")
 
 
 def _publish_and_read(spark, tables_dir, topic, encoding, name):

@@ -11,12 +11,15 @@ checkpoint folder. Against a Kafka cluster the same jobs are started with
 
 from __future__ import annotations
 
+import functools
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windowtally.functions.text import utf8_text
+from windowtally.functions.text import MALFORMED, json_payload_is_bad, json_text_field, utf8_text, wall_clock_time
 from windowtally.operators.compaction import compact, parse_result_value
-from windowtally.operators.records import text_words
+from windowtally.operators.records import header_text, text_words
 from windowtally.operators.windows import window_counts
 from windowtally.plans.common import (
     DEFAULT_K, DEFAULT_TERM, JSON_TOPIC, OUT_GREP, OUT_TOTAL, OUT_WORDS, TEXT_TOPIC,
@@ -146,6 +149,46 @@ def final_fan_out(spark, tables_dir, term=DEFAULT_TERM, topic=JSON_TOPIC):
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def final_fan_out_strict(spark, tables_dir, term=DEFAULT_TERM, topic=JSON_TOPIC):
+    """The three final questions in strict mode, over all records and over those with good payloads only.
+
+    Returns the keyed records that each run (``all``, ``good``) leaves, as text. A
+    run that meets a malformed payload fails and leaves none.
+    """
+    parts = []
+    for run, where in (("all", None), ("good", ~json_payload_is_bad("value"))):
+        folder = job_folder(spark, f"final_fan_out_strict_{run}")
+        target = TopicTarget(folder=f"{folder}/topics")
+        try:
+            jobs.run_final_jobs_strictly(spark, json_source(tables_dir), target, folder, topic, FINAL_TOPICS,
+                                         jobs.FinalProfile(term=term), where)
+        except StreamingQueryException as failure:
+            if MALFORMED not in str(failure):
+                raise
+        parts += [target.read_folder_topic(spark, t).select(
+            F.lit(run).alias("run"), F.lit(t).alias("topic"), utf8_text("key").alias("key"), utf8_text("value").alias("value"))
+            for t in FINAL_TOPICS.values()]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def snapshot_total_update(spark, tables_dir, topic=TEXT_TOPIC):
+    """Row counts of all 10 s windows, sent as they change, as a reader of the updates holds them at the end."""
+    target, checkpoints = _workspace(spark, "snapshot_total_update")
+    run_to_end(jobs.start_snapshot_updates(spark, text_source(tables_dir), target, checkpoints, topic, OUT_TOTAL))
+    last = compact(target.read_folder_topic(spark, OUT_TOTAL), keys=["key"], order="_order")
+    return last.select(wall_clock_time(json_text_field("key", "end_time"), fraction=True).alias("end_time"),
+                       utf8_text("value").alias("value"))
+
+
+def text_to_json_bridge(spark, tables_dir, topic=TEXT_TOPIC, json_topic="wordstream.json.bridged"):
+    """The text topic republished as JSON records, each position once, with the position it came from."""
+    target, checkpoints = _workspace(spark, "text_to_json_bridge")
+    run_to_end(jobs.start_json_bridge(spark, text_source(tables_dir), target, f"{checkpoints}/{json_topic}", topic, json_topic))
+    records = target.read_folder_topic(spark, json_topic)
+    return records.select(header_text("partition").cast("int").alias("partition"),
+                          header_text("offset").cast("bigint").alias("offset"), "key", "value", "timestamp")
+
+
 def final_word_counts_rerun(spark, tables_dir, topic=JSON_TOPIC):
     """Final word counts written twice (second run from a fresh checkpoint) into one topic,
     compacted: idempotent keyed writes leave exactly one run's rows."""

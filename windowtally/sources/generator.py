@@ -22,6 +22,14 @@ def list_entries(word_lists: DataFrame, list_name: str) -> DataFrame:
         (F.row_number().over(Window.orderBy("position")) - 1).cast("bigint").alias("index"), "word")
 
 
+def _entries_to_cycle(word_lists: DataFrame, list_name: str) -> tuple[DataFrame, int]:
+    entries = list_entries(word_lists, list_name)
+    length = entries.count()
+    if length == 0:
+        raise ValueError(f"word list {list_name!r} is empty")
+    return entries, length
+
+
 def cycle_words(
     spark: SparkSession,
     word_lists: DataFrame,
@@ -37,10 +45,7 @@ def cycle_words(
     generated by ``spark.range`` across the cluster; the list joins on its
     index, so no row passes through the driver.
     """
-    entries = list_entries(word_lists, list_name)
-    length = entries.count()
-    if length == 0:
-        raise ValueError(f"word list {list_name!r} is empty")
+    entries, length = _entries_to_cycle(word_lists, list_name)
     start_us = (datetime.fromisoformat(start) - _EPOCH) // timedelta(microseconds=1)
     per_second = Fraction(str(rate))
     offset_us = F.expr(f"div(id * {1_000_000 * per_second.denominator}L, {per_second.numerator}L)")
@@ -51,3 +56,11 @@ def cycle_words(
     )
     out = seq.join(entries, "index")
     return out.select("seq", F.col("word").alias("message"), "ts")
+
+
+def stream_cycle(spark: SparkSession, word_lists: DataFrame, list_name: str = "cycle-main", rate: int = 1000) -> DataFrame:
+    """The words of a list in order, over and over, as an endless stream of ``rate`` words per second."""
+    entries, length = _entries_to_cycle(word_lists, list_name)
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", str(rate)).load()
+    seq = ticks.select(F.col("value").alias("seq"), F.pmod("value", F.lit(length)).alias("index"), F.col("timestamp").alias("ts"))
+    return seq.join(entries, "index").select("seq", F.col("word").alias("message"), "ts")

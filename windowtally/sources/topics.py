@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windowtally.streaming.workspace import job_folder
+from windowtally.streaming.workspace import job_folder, read_if_written
 
 # The columns of Spark's Kafka source, in its order.
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -65,13 +65,17 @@ class RecordSource:
         topics: list[str] | str | None = None,
         starting: str = "earliest",
         max_records_per_trigger: int | None = None,
+        positions: str | None = None,
     ) -> DataFrame:
         """The records as an unbounded stream.
 
         ``starting`` is ``earliest`` or ``latest``. On Kafka these are the
-        source's own starting offsets. A Parquet dump has no offsets of its
-        own, so ``latest`` takes each partition's greatest offset when the
-        query is defined and passes on only records above it.
+        source's own starting offsets, which a checkpoint overrides. A Parquet
+        dump has no offsets of its own, so ``latest`` takes each partition's
+        greatest offset when the query is first defined and passes on only
+        records above it. These offsets are kept in the folder ``positions``.
+        Name the same one at a restart, beside the checkpoint: what arrived
+        while the query was stopped is then read.
         ``max_records_per_trigger`` bounds a micro-batch: Kafka's
         ``maxOffsetsPerTrigger``, or for a dump one file per trigger.
         """
@@ -95,7 +99,7 @@ class RecordSource:
         if topics:
             df = df.where(F.col("topic").isin(topics))
         if starting == "latest":
-            df = _after_current_end(spark, df, self.read(spark, topics))
+            df = _after_start(spark, df, self.read(spark, topics), positions or job_folder(spark, "start-positions"))
         elif starting != "earliest":
             raise ValueError(f"starting must be earliest or latest, not {starting!r}")
         return df
@@ -117,11 +121,18 @@ def _stream_location(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]" if path.endswith(".parquet") else path
 
 
-def _after_current_end(spark: SparkSession, stream: DataFrame, snapshot: DataFrame) -> DataFrame:
-    path = job_folder(spark, "partition-ends")
-    snapshot.groupBy("topic", "partition").agg(F.max("offset").alias("_start_after")).write.parquet(path)
-    ends = spark.read.schema("topic STRING, partition INT, _start_after BIGINT").parquet(path)
-    joined = stream.join(ends, ["topic", "partition"], "left")
-    return joined.where(
-        F.col("_start_after").isNull() | (F.col("offset") > F.col("_start_after"))
-    ).select(*RECORD_COLUMNS)
+START_SCHEMA = "topic STRING, partition INT, start_after BIGINT"
+
+
+def _after_start(spark: SparkSession, stream: DataFrame, snapshot: DataFrame, path: str) -> DataFrame:
+    """Records of ``stream`` above the offsets kept at ``path``; those of ``snapshot`` are kept if there are none yet.
+
+    A row without a topic shows that the offsets were written to their end.
+    """
+    if read_if_written(spark, path, START_SCHEMA).where("topic is null").isEmpty():
+        ends = snapshot.groupBy("topic", "partition").agg(F.max("offset").alias("start_after"))
+        written = spark.createDataFrame([(None, None, None)], START_SCHEMA)
+        ends.unionByName(written).repartition(1).write.mode("overwrite").parquet(path)
+    starts = spark.read.schema(START_SCHEMA).parquet(path)
+    joined = stream.join(starts, ["topic", "partition"], "left")
+    return joined.where("start_after is null or offset > start_after").select(*RECORD_COLUMNS)

@@ -21,16 +21,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from windowtally.functions.text import format_count, format_word_count, json_object, utc_wall_clock
 from windowtally.operators import ranking
-from windowtally.operators.records import json_words, text_words
+from windowtally.operators.positions import TP
+from windowtally.operators.records import POSITION, json_records, json_words, text_words
 from windowtally.operators.windows import FINAL_WINDOWS, SNAPSHOT_WINDOWS, Sliding, window_counts, window_matches
 from windowtally.sources.topics import RecordSource
-from windowtally.streaming.sinks import TopicTarget
+from windowtally.streaming.sinks import TopicTarget, run_to_end
+from windowtally.streaming.workspace import read_if_written
 
 CATCH_UP = {"availableNow": True}
 
@@ -53,9 +55,10 @@ class FinalProfile:
 # ---- snapshot profile -------------------------------------------------------
 
 def snapshot_words(source: RecordSource, spark: SparkSession, topic: str, profile=SnapshotProfile(),
-                   max_records_per_trigger: int | None = None, starting: str = "earliest") -> DataFrame:
+                   max_records_per_trigger: int | None = None, starting: str = "earliest",
+                   positions: str | None = None) -> DataFrame:
     """The text topic as a watermarked stream of (message, ts), from its ``earliest`` or ``latest`` offsets."""
-    records = source.stream(spark, topic, starting=starting, max_records_per_trigger=max_records_per_trigger)
+    records = source.stream(spark, topic, starting, max_records_per_trigger, positions)
     return text_words(records).withWatermark("ts", profile.watermark)
 
 
@@ -107,9 +110,12 @@ def start_snapshot_jobs(
     """Start the snapshot questions named in ``outputs`` (total, grep, top_k -> topic).
 
     All share one source definition; each runs as its own query with its
-    own checkpoint and complete-mode output topic.
+    own checkpoint and complete-mode output topic. With ``starting="latest"``
+    they read what arrives from their first start on, also what arrives while
+    they are stopped.
     """
-    words = snapshot_words(source, spark, topic, profile, max_records_per_trigger, starting)
+    words = snapshot_words(source, spark, topic, profile, max_records_per_trigger, starting,
+                           f"{checkpoints}/start-{topic}")
     builders = {
         "total": lambda: snapshot_total(words, profile),
         "grep": lambda: snapshot_grep(words, profile),
@@ -124,6 +130,31 @@ def start_snapshot_jobs(
     return started
 
 
+def start_snapshot_updates(
+    spark: SparkSession,
+    source: RecordSource,
+    target: TopicTarget,
+    checkpoints: str,
+    topic: str,
+    out_topic: str,
+    profile=SnapshotProfile(),
+    trigger: dict | None = None,
+    max_records_per_trigger: int | None = None,
+    starting: str = "earliest",
+) -> StreamingQuery:
+    """Start the snapshot total for long runs: each trigger sends the counts of the windows it changed.
+
+    Records are keyed by window end, as JSON, and hold the count as text. The
+    state of a window is dropped once the watermark passes it; later rows of
+    such a window don't count.
+    """
+    records = source.stream(spark, topic, starting, max_records_per_trigger, f"{checkpoints}/start-{topic}")
+    counts = window_counts(with_event_clock(text_words(records), profile), profile.windows, ts=EVENT)
+    ends = counts.select(_end_time(profile).cast("string").alias("end_time"), format_count("total").alias("value"))
+    updates = ends.select(F.encode(json_object(["end_time"]), "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"))
+    return target.write_stream(updates, out_topic, "update", f"{checkpoints}/{out_topic}", trigger or CATCH_UP)
+
+
 # ---- final profile ----------------------------------------------------------
 
 # Spark starts a query's watermark at the epoch, so in the first micro-batch a
@@ -154,14 +185,17 @@ def _end_time(profile, end: str = "window_end"):
 
 def final_words(source: RecordSource, spark: SparkSession, topic: str, profile=FinalProfile(),
                 max_records_per_trigger: int | None = None, keep: list[str] | None = None,
-                payload: str = "json", strict: bool = False) -> DataFrame:
+                payload: str = "json", strict: bool = False, where: Column | None = None) -> DataFrame:
     """A topic from its first offset as a watermarked stream of (message, ts).
 
     ``payload`` is ``json`` (field ``message`` of a strict JSON object) or
     ``text`` (the value itself). With ``strict`` the first malformed JSON payload
-    fails the job; otherwise its message is null.
+    fails the job; otherwise its message is null. Records that don't meet ``where``
+    are not read and don't advance the watermark.
     """
     records = source.stream(spark, topic, starting="earliest", max_records_per_trigger=max_records_per_trigger)
+    if where is not None:
+        records = records.where(where)
     words = json_words(records, keep=keep, strict=strict) if payload == "json" else text_words(records, keep=keep)
     return with_event_clock(words, profile)
 
@@ -241,6 +275,7 @@ def start_final_jobs(
     key_columns: dict[str, list[str]] | None = None,
     max_records_per_trigger: int | None = None,
     strict: bool = False,
+    where: Column | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start the final questions named in ``outputs`` (total, grep, words -> topic).
 
@@ -248,8 +283,9 @@ def start_final_jobs(
     ``key_columns`` overrides a question's key; keying word counts by
     ``["end_time"]`` alone reproduces a window-only key, which compaction
     reduces to one word per window. With ``strict`` malformed JSON stops the jobs.
+    ``where`` selects the records to read.
     """
-    words = final_words(source, spark, topic, profile, max_records_per_trigger, strict=strict)
+    words = final_words(source, spark, topic, profile, max_records_per_trigger, strict=strict, where=where)
     builders = {"total": final_total, "grep": final_grep, "words": final_word_counts}
     keys = dict(FINAL_KEYS, **(key_columns or {}))
     started = {}
@@ -262,6 +298,67 @@ def start_final_jobs(
     return started
 
 
+def run_final_jobs_strictly(
+    spark: SparkSession,
+    source: RecordSource,
+    target: TopicTarget,
+    folder: str,
+    topic: str,
+    outputs: dict[str, str],
+    profile=FinalProfile(),
+    where: Column | None = None,
+) -> None:
+    """Run the final questions over all present records; write their results only if every payload is good.
+
+    The jobs write to topics in ``folder`` first. These are published to
+    ``target`` after all jobs have ended, so a malformed payload raises an error
+    and leaves no records, whichever job meets it and however late.
+    """
+    staged = TopicTarget(folder=f"{folder}/staged")
+    started = start_final_jobs(spark, source, staged, f"{folder}/checkpoints", topic, outputs, profile, strict=True, where=where)
+    run_to_end(*started.values())
+    for out_topic in outputs.values():
+        target.write_batch(staged.read_folder_topic(spark, out_topic).select("key", "value", "timestamp"), out_topic)
+
+
+# ---- text to JSON ------------------------------------------------------------
+
+PUBLISHED_SCHEMA = "topic STRING, partition INT, last BIGINT"
+
+
+def start_json_bridge(
+    spark: SparkSession,
+    source: RecordSource,
+    target: TopicTarget,
+    checkpoint: str,
+    topic: str,
+    json_topic: str,
+    trigger: dict | None = None,
+    max_records_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Republish a plain-text word topic as JSON records, each position once.
+
+    Key and time are copied, and headers name the source partition and offset.
+    Offsets of a partition only rise, so the greatest one published is all that
+    has to be remembered to drop what is stored again later. It is kept beside the
+    checkpoint for each micro-batch. Files of a dump that arrive apart have to be
+    in the order of their offsets.
+    """
+    def publish(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        before = read_if_written(session, f"{checkpoint}-published/epoch={epoch - 1}", PUBLISHED_SCHEMA)
+        ends = batch.select(*TP, F.col("offset").alias("last")).unionByName(before)
+        ends.groupBy(*TP).agg(F.max("last").alias("last")).write.mode("overwrite").parquet(
+            f"{checkpoint}-published/epoch={epoch}")
+        new = batch.join(before, TP, "left").where("last is null or offset > last").dropDuplicates(POSITION)
+        words = text_words(new, keep=["key", "partition", "offset"])
+        target.write_epoch(json_records(words, headers=["partition", "offset"]), json_topic, checkpoint, epoch)
+
+    records = source.stream(spark, topic, max_records_per_trigger=max_records_per_trigger)
+    writer = records.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP))
+    return writer.foreachBatch(publish).start()
+
+
 def rank_closed_windows(word_counts: DataFrame, k: int) -> DataFrame:
     """Top ``k`` non-null words of each window in a batch of closed-window counts.
 

@@ -1,7 +1,7 @@
 """Where streaming results go: topics, Parquet tables and the console.
 
 A :class:`TopicTarget` writes Kafka records (``key``, ``value``, optional
-``headers``) either to a Kafka cluster or, where no broker is available, to a
+``headers``, ``timestamp`` and ``partition``) either to a Kafka cluster or, where no broker is available, to a
 folder per topic. The folder form keeps Kafka's delivery contract: each
 micro-batch lands in its own sub-folder named by writer and epoch and is
 overwritten if the batch is replayed after a failure, so a restart from the
@@ -14,16 +14,20 @@ import hashlib
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from windowtally.streaming.workspace import read_if_written
+
 RECORD_OUT_SCHEMA = (
     "key BINARY, value BINARY, headers ARRAY<STRUCT<key: STRING, value: BINARY>>, "
-    "timestamp TIMESTAMP, appended_at TIMESTAMP, writer STRING, epoch BIGINT"
+    "timestamp TIMESTAMP, partition INT, appended_at TIMESTAMP, writer STRING, epoch BIGINT"
 )
 
+# Header that carries a record's own time to Kafka, in microseconds since 1970.
+TIME_HEADER = "ts"
+
 
 def _writer_id(checkpoint: str) -> str:
     """A writer name derived from its checkpoint, so a restarted query keeps its name."""
@@ -39,7 +43,21 @@ def _folder_records(records: DataFrame) -> DataFrame:
         out = out.withColumn("headers", F.lit(None).cast("array<struct<key:string,value:binary>>"))
     if "timestamp" not in out.columns:
         out = out.withColumn("timestamp", F.current_timestamp())
-    return out.select("key", "value", "headers", "timestamp", F.current_timestamp().alias("appended_at"))
+    if "partition" not in out.columns:
+        out = out.withColumn("partition", F.lit(None).cast("int"))
+    return out.select("key", "value", "headers", "timestamp", "partition", F.current_timestamp().alias("appended_at"))
+
+
+def kafka_records(records: DataFrame) -> DataFrame:
+    """Records in the columns of Spark's Kafka sink, which sets no times: a record's own time becomes a header."""
+    if "timestamp" not in records.columns:
+        return records
+    time = F.struct(F.lit(TIME_HEADER).alias("key"),
+                    F.encode(F.unix_micros("timestamp").cast("string"), "UTF-8").alias("value"))
+    headers = F.array(time)
+    if "headers" in records.columns:
+        headers = F.concat(F.coalesce("headers", F.array().cast(records.schema["headers"].dataType)), headers)
+    return records.withColumn("headers", headers).drop("timestamp")
 
 
 @dataclass(frozen=True)
@@ -61,6 +79,7 @@ class TopicTarget:
         self, records: DataFrame, topic: str, mode: str, checkpoint: str, trigger: dict, name: str | None = None
     ) -> StreamingQuery:
         """Start a query writing ``records`` (key, value[, headers]) to ``topic``."""
+        records = kafka_records(records) if self.servers is not None else records
         writer = records.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
         writer = writer.trigger(**trigger)
         if name:
@@ -73,17 +92,20 @@ class TopicTarget:
                 .options(**self.options)
                 .start()
             )
-        path, wid = self.topic_path(topic), _writer_id(checkpoint)
+        return writer.foreachBatch(lambda batch, epoch: self.write_epoch(batch, topic, checkpoint, epoch)).start()
 
-        def append_batch(batch: DataFrame, epoch: int) -> None:
-            _folder_records(batch).write.mode("overwrite").parquet(f"{path}/writer={wid}/epoch={epoch}")
-
-        return writer.foreachBatch(append_batch).start()
+    def write_epoch(self, records: DataFrame, topic: str, checkpoint: str, epoch: int) -> None:
+        """Append one micro-batch of the query with this checkpoint; a folder topic holds it once if it is replayed."""
+        if self.servers is not None:
+            self.write_batch(records, topic)
+            return
+        _folder_records(records).write.mode("overwrite").parquet(
+            f"{self.topic_path(topic)}/writer={_writer_id(checkpoint)}/epoch={epoch}")
 
     def write_batch(self, records: DataFrame, topic: str) -> None:
         """Append a batch table of records to ``topic``."""
         if self.servers is not None:
-            (records.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
+            (kafka_records(records).write.format("kafka").option("kafka.bootstrap.servers", self.servers)
              .option("topic", topic).options(**self.options).save())
             return
         wid = "b" + uuid.uuid4().hex[:12]
@@ -91,13 +113,7 @@ class TopicTarget:
 
     def read_folder_topic(self, spark: SparkSession, topic: str) -> DataFrame:
         """Records of a folder topic, with ``_order`` giving their append order."""
-        path = self.topic_path(topic)
-        try:
-            df = spark.read.schema(RECORD_OUT_SCHEMA).option("basePath", path).parquet(path)
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
-            df = spark.createDataFrame([], RECORD_OUT_SCHEMA)
+        df = read_if_written(spark, self.topic_path(topic), RECORD_OUT_SCHEMA)
         return df.withColumn("topic", F.lit(topic)).withColumn(
             "_order", F.struct("appended_at", "writer", "epoch"))
 
@@ -127,9 +143,10 @@ def console_sink(df: DataFrame, mode: str = "complete", rows: int = 20, trigger:
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait for queries started with an ``availableNow`` trigger; re-raise their failure."""
-    for q in queries:
-        q.awaitTermination()
-        err = q.exception()
-        if err is not None:
-            raise err
+    """Wait for queries started with an ``availableNow`` trigger; at a failure stop the others and re-raise it."""
+    try:
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            q.stop()

@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 ROOT_NAME = "windowtally"
 
@@ -36,3 +37,13 @@ def job_folder(spark: SparkSession, name: str) -> str:
 def stable_folder(spark: SparkSession, name: str) -> str:
     """A folder that later runs of the same job find again (tables appended to over runs)."""
     return f"{shared_folder(spark)}/{ROOT_NAME}/{name}"
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or one without rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
+        return spark.createDataFrame([], schema)
