@@ -111,3 +111,18 @@ def test_wall_clocks_do_not_depend_on_the_session_zone(spark):
         assert words.where("seq = 81").select(F.unix_micros("ts")).first()[0] == 1772955000_000000 + 30_000_000
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_numbers_come_back_as_written(spark):
+    """Payloads are made up; the expected text is what stands after the last field name."""
+    cases = {'{"message":1.50}': "1.50", '{"message": 1e2 }': "1e2", '{"message":-0.0,"x":1}': "-0.0", '{"message":"1.50"}': "1.50",
+             '{"message":1.50,"message":"1.5"}': "1.5", '{"x":"\\"message\\":2.0","message":2}': "2",
+             '{"message":12345678901234567890123}': "12345678901234567890123", '{"message":"3.0 x"}': "3.0 x"}
+    frame = spark.createDataFrame([(payload,) for payload in cases], "value string")
+    assert {r.value: r.m for r in frame.select("value", json_message("value").alias("m")).collect()} == cases
+
+
+def test_deeply_nested_fields_are_no_error(spark):
+    payload = '{"message":"a","x":' + "[" * 20_000 + "]" * 20_000 + "}"
+    frame = spark.createDataFrame([(payload,), (payload[:-1],)], "value string")
+    assert [tuple(r) for r in frame.select(json_message("value"), json_payload_is_bad("value")).collect()] == [("a", False), (None, True)]

@@ -21,6 +21,7 @@ STRICT_JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
 }
 
 # An object without inner braces and with nothing around it.
@@ -55,6 +56,18 @@ def _parsed_message(value: Column) -> Column:
     return F.from_json(value.cast("string"), schema, options)
 
 
+# A number as the last field "message" of an object without inner braces.
+_NUMBER_FIELD = r'(?s)(?<!\\)"message"\s*:\s*(-?\d[0-9.eE+-]*)(?!.*(?<!\\)"message"\s*:)'
+
+
+def _as_written(text: Column, message: Column) -> Column:
+    """Numbers as the payload has them; Spark's reader returns its own notation (1.5 for 1.50)."""
+    number = F.regexp_extract(text, _NUMBER_FIELD, 1)
+    written = text.rlike(_PLAIN_OBJECT) & (number.try_cast("double") == message.try_cast("double"))
+    return F.when((F.ltrim(message, F.lit("-")) >= "0") & (F.ltrim(message, F.lit("-")) < ":"),
+                  F.when(written, number).otherwise(message)).otherwise(message)
+
+
 def has_more_than_one_value(text: Column) -> Column:
     """Whether JSON text goes on after its first value, where Spark's reader stops.
 
@@ -83,15 +96,17 @@ def json_message(value: Column | str, strict: bool = False) -> Column:
     """Field ``message`` of a payload that is one strict JSON object.
 
     A string gives its unescaped text, any other non-null JSON value its JSON
-    text, and a repeated field its last value. Anything else gives null, or,
+    text, and a repeated field its last value. Arrays and objects come back without
+    white space, with numbers in their shortest form; nested over 1,000 deep they
+    count as malformed. Anything else gives null, or,
     with ``strict=True``, fails the job at the first bad payload.
     """
     value = _col(value)
     parsed = _parsed_message(value)
-    bad = _is_bad(value, parsed)
+    bad, message = _is_bad(value, parsed), _as_written(value.cast("string"), parsed["message"])
     if strict:
-        return F.when(bad, F.raise_error(F.lit(MALFORMED))).otherwise(parsed["message"])
-    return F.when(~bad, parsed["message"])
+        return F.when(bad, F.raise_error(F.lit(MALFORMED))).otherwise(message)
+    return F.when(~bad, message)
 
 
 def json_payload_is_bad(value: Column | str) -> Column:
