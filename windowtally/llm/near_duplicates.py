@@ -36,6 +36,8 @@ from windowtally.plans.common import read_table
 CHUNKS = 10
 CHUNK_SYMBOLS = 4
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
+#: Shingles before a shared one that are looked through for an earlier match of the same pair.
+RECENT = 8
 _MULTIPLIERS = np.random.default_rng(13).integers(1, 2**63, (SYMBOLS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -119,7 +121,9 @@ def _neighbour_pairs(compared: DataFrame, components: DataFrame, percent: int) -
     that bound keeps the many documents near a centre away from those far from it.
 
     A document may have several centres. Two documents that have the same
-    largest one (``home``) are only paired there.
+    largest one (``home``) are only paired there. Those that share many shingles
+    are paired at the first, and at later ones only if none of the ``RECENT``
+    before them is shared.
     """
     components = components.withColumnRenamed("node", "doc_id")
     centres = compared.groupBy(F.col("b").alias("doc_id")).agg(F.count("*").alias("n")).join(components, "doc_id", "left").select(
@@ -131,14 +135,17 @@ def _neighbour_pairs(compared: DataFrame, components: DataFrame, percent: int) -
     homes = members.groupBy("doc_id").agg(F.max_by("centre", F.struct("n", "centre")).alias("home"))
     unsettled = members.where("component <> main").select("centre").distinct()
     shingles = members.join(unsettled, "centre", "left_semi").join(homes, "doc_id").select(
-        "centre", "home", "doc_id", "component", "main", "size", F.posexplode("first").alias("place", "shingle")).withColumn(
-        "room", F.expr(f"{100 + percent} * (size - place) div {percent} - size"))
+        "centre", "home", "doc_id", "component", "main", "size", "first",
+        F.posexplode("first").alias("place", "shingle")).withColumns({
+            "room": F.expr(f"{100 + percent} * (size - place) div {percent} - size"),
+            "recent": F.expr(f"slice(first, greatest(place - {RECENT}, 0) + 1, least(place, {RECENT}))")}).drop("first")
     apart = shingles.where("component <> main").select(
         "centre", "shingle", F.col("doc_id").alias("a"), F.col("component").alias("own"), F.col("size").alias("own_size"),
-        F.col("room").alias("own_room"), F.col("home").alias("own_home"),
+        F.col("room").alias("own_room"), F.col("home").alias("own_home"), F.col("recent").alias("own_recent"),
         F.explode(F.sequence(_size_class(f"least({percent} * size / 100, room)"), _size_class("room"))).alias("class"))
     return apart.join(shingles.withColumn("class", _size_class("size")), ["centre", "shingle", "class"]).where(
-        "own <> component and size <= own_room and own_size <= room and (own_home <> home or home = centre)").select(
+        "own <> component and size <= own_room and own_size <= room and (own_home <> home or home = centre) "
+        "and not arrays_overlap(own_recent, recent)").select(
         F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct()
 
 
