@@ -104,7 +104,8 @@ def calibrated_probabilities(documents: DataFrame, targets: DataFrame | None = N
     """
     keys = F.array(*[F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")) for name in margins])
     cells = stored(documents.groupBy(keys.alias("keys")).agg(F.sum(tokens).alias("tokens")), "mix-cells")
-    weighted = rake(cells, tempered_shares(cells) if targets is None else targets, len(margins))
+    targets = stored(tempered_shares(cells) if targets is None else targets, "mix-targets")
+    weighted = rake(cells, targets, len(margins))
     demand = F.col("weight") / F.col("tokens")
     if share is None:
         scale = 1 / (weighted.agg(F.max(demand)).first()[0] or 1)
