@@ -12,10 +12,10 @@ def within_one_word(a, b):
 
 
 def near(words, other):
-    if len(words) >= MIN_WORDS and len(other) >= MIN_WORDS:
+    if max(len(words), len(other)) >= MIN_WORDS:
         return within_one_word(words, other)
     a, b = " ".join(words), " ".join(other)
-    return max(len(words), len(other)) < MIN_WORDS and min(len(a), len(b)) >= MIN_CHARACTERS and within_one_word(a, b)
+    return max(len(a), len(b)) >= MIN_CHARACTERS and within_one_word(a, b)
 
 
 def brute_force(rows):
@@ -36,7 +36,7 @@ def brute_force(rows):
 
 
 def test_removed_lines_match_brute_force(spark, rng):
-    pool = [prose(rng, n).split() for n in (1, 3, 8, 8, 9, 15, 16, 17, 31, 32, 33, 60)]
+    pool = [prose(rng, n).split() for n in (1, 3, 7, 7, 8, 8, 9, 15, 16, 17, 31, 32, 33, 60)]
 
     def line():
         words = list(rng.choice(pool))
@@ -64,6 +64,15 @@ def test_short_lines_go_if_one_character_differs(spark):
     assert found == {1, 3}
 
 
+def test_lines_are_compared_across_the_limits_of_length(spark):
+    """Made-up lines: one of 7 words and one of 8, one of 19 characters and one of 20, and two too short to compare."""
+    lines = ["one two three four five six seven", "one two three four new five six seven", "one two three four five six other",
+             "Contact us and mora", "Contact us and moral", "Contact us and morb"]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {row.doc_id for row in remove_repeated_lines(rows).where("n_removed = 1").select("document.doc_id").collect()}
+    assert found == {1, 4}
+
+
 def test_other_columns_are_carried_even_if_named_like_new_ones(spark):
     rows = [(1, "a b", 7, "x"), (2, "a b\nc", None, "y")]
     found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, n_lines int, text_id string"))

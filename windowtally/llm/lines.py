@@ -9,8 +9,8 @@ with one key are near each other; the earliest stays and no pairs are formed.
 
 Only a line with a near partner needs its variants. One edit leaves the first or
 the last half of a line as it was, so a first pass keeps just the lines that
-share a half with a different line. Exact copies are found before, and only the
-first copy of a line is compared further.
+share a half with a different line of nearly the same length. Exact copies are
+found before, and only the first copy of a line is compared further.
 
 In short lines a word is too large a part. They are compared with each other in
 the same way by characters, up to one character.
@@ -30,9 +30,9 @@ from windowtally.llm.tables import stored
 from windowtally.llm.words import RunHashes, mix, slices, split_words
 from windowtally.plans.common import read_table
 
-#: Shorter lines are compared by characters: one word is too large a part of them.
+#: Two lines are compared by words if the longer one has this many, else by characters: one word is too large a part.
 MIN_WORDS = 8
-#: Still shorter ones go only as exact copies: numbered headings differ in one character too.
+#: If the longer one has fewer characters, only exact copies go: numbered headings differ in one character too.
 MIN_CHARACTERS = 20
 _TAIL = np.uint64(0x5851F42D4C957F2D)
 
@@ -71,15 +71,18 @@ def short_lines(texts: list[str | None], lines: Lines) -> Lines:
 
 
 def _halves(lines: Lines, short: Lines, at: np.ndarray) -> pa.ListArray:
-    """Hashes of the first and last words or characters of each line, as many as a near line of any length shares."""
+    """Hashes of each line's first and last half, as it shares them with lines as long, longer or shorter by one.
+
+    Both lines of a pair take half the length of the shorter one, and mix that length into the hash.
+    """
     keys, used = [], []
     for unit, least in ((lines, MIN_WORDS), (short, MIN_CHARACTERS)):
         starts, ends = unit.starts[at], unit.ends[at]
         sizes = ends - starts
-        half = 1 << np.maximum(np.log2(np.maximum(sizes, 1)).astype(np.int64) - 1, 0)
-        for n in (np.where(sizes >= least, half, 0), np.where((sizes >= least) & (half * 2 == sizes), half // 2, 0)):
-            keys += [unit.runs.of(starts, starts + n), unit.runs.of(ends - n, ends) ^ _TAIL]
-            used += [n > 0, n > 0]
+        for shorter, fits in ((sizes, sizes >= least - 1), (sizes - 1, sizes >= least)):
+            half, tag = np.where(fits, shorter // 2, 0), mix(shorter.astype(np.uint64))
+            keys += [unit.runs.of(starts, starts + half) ^ tag, unit.runs.of(ends - half, ends) ^ tag ^ _TAIL]
+            used += [fits, fits]
     keys, used = np.stack(keys, 1), np.stack(used, 1)
     offsets = np.concatenate([[0], np.cumsum(used.sum(axis=1))]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[used].view(np.int64)))
@@ -101,12 +104,17 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_id", "line", "key", "halves"])
 
 
-def _variants(lines: Lines, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lines, and for each a variant: a word or character left out, or a gap, with its place."""
+def _variants(lines: Lines, at: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lines, and for each a variant: a word or character left out, or a gap, with its place.
+
+    Lines one short of ``least`` only have gaps, so they meet longer lines and not each other.
+    """
     sizes = lines.ends[at] - lines.starts[at]
-    line, gap_line = np.repeat(at, sizes), np.repeat(at, sizes + 1)
-    place = np.arange(len(line)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    gap = np.arange(len(gap_line)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
+    whole, open_, held = at[sizes >= least], at[sizes >= least - 1], sizes[sizes >= least]
+    gaps = lines.ends[open_] - lines.starts[open_] + 1
+    line, gap_line = np.repeat(whole, held), np.repeat(open_, gaps)
+    place = np.arange(len(line)) - np.repeat(np.cumsum(held) - held, held)
+    gap = np.arange(len(gap_line)) - np.repeat(np.cumsum(gaps) - gaps, gaps)
     starts, ends = lines.starts[line], lines.ends[line]
     variants = np.concatenate([lines.runs.without(starts, ends, starts + place),
                                lines.runs.of(lines.starts[gap_line], lines.ends[gap_line])])
@@ -114,14 +122,13 @@ def _variants(lines: Lines, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _variant_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Variants of the lines numbered in ``lines``, by words or, for short lines, by characters."""
+    """Variants of the lines numbered in ``lines``, by words and, for short lines, by characters."""
     for batch in slices(batches):
         texts = batch.column("text").to_pylist()
         found = split_lines(texts)
         base = np.searchsorted(found.owner, np.arange(batch.num_rows))
         at = np.concatenate([base[i] + numbers.values.to_numpy() for i, numbers in enumerate(batch.column("lines"))])
-        long = found.ends[at] - found.starts[at] >= MIN_WORDS
-        both = [_variants(found, at[long]), _variants(short_lines(texts, found), at[~long])]
+        both = [_variants(found, at, MIN_WORDS), _variants(short_lines(texts, found), at, MIN_CHARACTERS)]
         line, keys = (np.concatenate(column) for column in zip(*both))
         yield pa.RecordBatch.from_arrays(
             [batch.column(name).take(pa.array(found.owner[line])) for name in ("doc_id", "text_id")]
@@ -155,9 +162,9 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """Texts without the lines that an earlier line repeats exactly or up to one word.
 
     Earlier means a smaller doc_id, or the same document further up. Words are
-    runs without ASCII white space, compared as written. Lines shorter than
-    ``MIN_WORDS`` words may differ from each other in one character, those under
-    ``MIN_CHARACTERS`` characters in none. Blank lines never go. Lines are
+    runs without ASCII white space, compared as written. If neither line has
+    ``MIN_WORDS`` words, they may differ in one character; if neither has
+    ``MIN_CHARACTERS`` characters, in none. Blank lines never go. Lines are
     judged on the input, so in a chain of near lines only the first stays.
 
     Returns ``document`` (a struct of all other input columns), ``text``,
