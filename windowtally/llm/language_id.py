@@ -16,7 +16,6 @@ grow with the corpus.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,7 +33,6 @@ WINDOW = 256
 REACH = max(WIDTHS) - 1
 EXTRACT_CHARS = 1000
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -174,10 +172,11 @@ def train_on(labelled: DataFrame, per_language: int = 500) -> ByteNetwork | None
     return train([row.text for row in rows], [row.lang for row in rows]) if rows else None
 
 
-def identify_languages(documents: DataFrame, network: ByteNetwork | None, keep_text: bool = False) -> DataFrame:
+def identify_languages(documents: DataFrame, network: ByteNetwork | None, keep_text: bool = False,
+                       reject: bool = True) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score`` to the columns of ``documents``; ``text`` goes unless kept.
 
-    Texts in none of the network's languages are ``und``. Null texts, texts without
+    Texts in none of the network's languages are ``und``; without ``reject`` they get the likeliest one. Null texts, texts without
     a letter, and all texts if there is no network are ``und`` with score 0. Input columns named as a new one are replaced.
     """
     carried = documents.drop("lang_pred", "score")
@@ -190,7 +189,7 @@ def identify_languages(documents: DataFrame, network: ByteNetwork | None, keep_t
         pooling = Pooling(model) if model else None
         for batch in slices(batches):
             texts = batch.column("text").to_pylist()
-            known = [i for i, text in enumerate(texts) if model and text and _LETTER.search(text)]
+            known = [i for i, text in enumerate(texts) if model and text and any(map(str.isalpha, text))]
             languages, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             if known:
                 data, counts = cut_windows([texts[i] for i in known])
@@ -198,6 +197,8 @@ def identify_languages(documents: DataFrame, network: ByteNetwork | None, keep_t
                 firsts = np.cumsum(counts) - counts
                 sums = np.add.reduceat(model.probabilities(pooling(data)) * held, firsts)
                 means = sums / np.add.reduceat(held, firsts)
+                if not reject:
+                    means = means[:, :-1]
                 scores[known] = means.max(axis=1).clip(0, 1)
                 for i, best in zip(known, means.argmax(axis=1)):
                     languages[i] = outputs[best]
@@ -218,4 +219,4 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, by a network trained on three quarters of the labelled ones."""
     documents = read_table(spark, tables_dir, "documents")
     network = train_on(documents.where(~held_out()).select("text", "lang"))
-    return identify_languages(documents.select("doc_id", held_out().alias("held_out"), "text"), network)
+    return identify_languages(documents.select("doc_id", held_out().alias("held_out"), "text"), network, reject=False)
