@@ -116,6 +116,19 @@ def json_payload_is_bad(value: Column | str) -> Column:
     return _is_bad(value, _parsed_message(value))
 
 
+def mended_json(text: Column) -> Column:
+    """Text of one strict JSON object, mended by the first change that alone makes it one; null if none does.
+
+    The changes: drop a leading byte-order mark, add a closing brace, take the
+    object out of an array that holds nothing else, and write single quotes as
+    double quotes.
+    """
+    space = r"[ \t\n\r]*"
+    changes = [F.regexp_replace(text, r"\A\ufeff", ""), F.concat(text, F.lit("}")),
+               F.regexp_extract(text, rf"(?s)\A{space}\[{space}(\{{.*\}}){space}\]{space}\z", 1), F.replace(text, F.lit("'"), F.lit('"'))]
+    return F.coalesce(*[F.when(~json_payload_is_bad(F.encode(change, "UTF-8")), change) for change in [text, *changes]])
+
+
 def json_text_field(value: Column | str, name: str) -> Column:
     """String field ``name`` of a payload that is one strict JSON object; null for anything else."""
     value = _col(value)

@@ -8,7 +8,7 @@ it combines map-side and never holds a key's history in memory.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowtally.functions.text import (
@@ -17,6 +17,9 @@ from windowtally.functions.text import (
 
 KEY = ["topic", "partition", "key"]
 
+# Offsets whose versions of a key are compared in one task.
+VERSION_BLOCK = 1 << 16
+
 
 def last_per_key(records: DataFrame, keys: list[str] | None = None, order: str = "offset") -> DataFrame:
     """The newest record of every key, deletions included (value null)."""
@@ -58,6 +61,42 @@ def parse_result_value(value: Column, fields: str, fraction: bool = True) -> Col
     return F.struct(parsed.alias("_p"), end_ntz.alias("end_time_ntz"), ok.alias("_ok"))
 
 
+def value_history(records: DataFrame, block: int = VERSION_BLOCK) -> DataFrame:
+    """Every stretch of successive versions of a key with the same value.
+
+    Returns ``topic, partition, key, first_offset, value, valid_from, valid_to,
+    versions``. ``valid_to`` is the arrival of the next version, deletions
+    included, and null for the value a reader holds now. Deletions are no stretch.
+
+    Versions are compared within blocks of offsets. What the blocks before and
+    after add is one row for each key and block, so a key of many versions isn't
+    sorted in one task.
+    """
+    part = [*KEY, "_block"]
+    in_order, blocks = Window.partitionBy(*part).orderBy("offset"), Window.partitionBy(*KEY).orderBy("_block")
+    rows = records.select(*KEY, "offset", "value", "timestamp", F.expr(f"div(offset, {block}L)").alias("_block"))
+    held = rows.groupBy(*part).agg(F.max_by(F.struct("value"), "offset").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    held = held.select(*part, F.lag("_last").over(blocks).alias("_last_before"), (F.sum("_n").over(blocks) - F.col("_n")).alias("_before"),
+                       F.sum("_n").over(Window.partitionBy(*KEY)).alias("_all"))
+    placed = rows.withColumns({"_previous": F.lag(F.struct("value")).over(in_order), "_place": F.row_number().over(in_order)}).join(held, part)
+    previous = F.coalesce("_previous", "_last_before")
+    changes = placed.where(previous.isNull() | ~previous["value"].eqNullSafe(F.col("value"))).withColumn(
+        "_change", F.struct("timestamp", (F.col("_before") + F.col("_place")).alias("place")))
+    firsts = changes.groupBy(*part).agg(F.min_by("_change", "offset").alias("_first"))
+    firsts = firsts.select(*part, F.lead("_first").over(blocks).alias("_first_after"))
+    following = F.coalesce("_next", "_first_after")
+    ended = changes.withColumn("_next", F.lead("_change").over(in_order)).join(firsts, part)
+    return ended.where(F.col("value").isNotNull()).select(
+        *KEY, F.col("offset").alias("first_offset"), "value", F.col("timestamp").alias("valid_from"),
+        following["timestamp"].alias("valid_to"),
+        (F.coalesce(following["place"], F.col("_all") + 1) - F.col("_change.place")).alias("versions"))
+
+
+def values_at(history: DataFrame, instant: Column) -> DataFrame:
+    """The rows of a value history that a reader held at ``instant``."""
+    return history.where((F.col("valid_from") <= instant) & (F.col("valid_to").isNull() | (F.col("valid_to") > instant)))
+
+
 def corrections(held: DataFrame, expected: DataFrame) -> DataFrame:
     """The records that turn what upsert topics hold into what they should hold.
 

@@ -9,8 +9,9 @@ from windowtally.functions.text import utf8_text
 from windowtally.operators import deliveries, positions
 from windowtally.operators.percentiles import exact_percentiles, same_group
 from windowtally.operators.records import POSITION, text_words
-from windowtally.operators.windows import duration_micros
+from windowtally.operators.windows import FINAL_WINDOWS, duration_micros
 from windowtally.plans.common import MIRROR_TOPIC, TEXT_TOPIC, json_source, keyed_source, read_table, text_source
+from windowtally.streaming.workspace import job_folder
 
 RAW = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -54,6 +55,14 @@ def late_record_report(spark, tables_dir, delay="5 seconds"):
     return positions.late_records(raw_word_topics(spark, tables_dir), duration_micros(delay))
 
 
+def watermark_delay_costs(spark, tables_dir, delays=(0, 5, 10, 20, 60, 300, 1800)):
+    """What the closing-window jobs would lose of each topic's late records, for candidate watermark delays in seconds."""
+    placed = positions.with_newest_before(raw_word_topics(spark, tables_dir))
+    path = job_folder(spark, "watermark_delay_costs")
+    placed.write.parquet(path)
+    return positions.delay_costs(spark.read.schema(placed.schema).parquet(path), list(delays), FINAL_WINDOWS)
+
+
 def records_per_second(spark, tables_dir):
     """Offered load: rows per topic and second of event time."""
     return positions.per_second_load(raw_word_topics(spark, tables_dir))
