@@ -70,6 +70,30 @@ def short_lines(texts: list[str | None], lines: Lines) -> Lines:
     return Lines(lines.owner, lines.number, ends - sizes, ends, RunHashes(hashes))
 
 
+def _packed(frame: DataFrame) -> DataFrame:
+    """``frame`` with ``packed`` and ``size`` for ``text``: compressed, texts take half the room in a shuffle."""
+    names = [name for name in frame.columns if name != "text"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            texts = [text if text is None else text.encode("utf-8", "surrogatepass") for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(name) for name in names),
+                 pa.array([text if text is None else codec.compress(text, asbytes=True) for text in texts], pa.binary()),
+                 pa.array([text if text is None else len(text) for text in texts], pa.int64())], [*names, "packed", "size"])
+
+    return frame.mapInArrow(pack, frame.select(*names).schema.add("packed", "binary").add("size", "long"))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """Pieces of packed batches, each with its texts."""
+    codec = pa.Codec("zstd")
+    for batch in slices(batches, size="size"):
+        yield batch, [text if text is None else codec.decompress(text, size, asbytes=True).decode("utf-8", "surrogatepass")
+                      for text, size in zip(batch.column("packed").to_pylist(), batch.column("size").to_pylist())]
+
+
 def _halves(lines: Lines, short: Lines, at: np.ndarray) -> pa.ListArray:
     """Hashes of each line's first and last half, as it shares them with lines as long, longer or shorter by one.
 
@@ -123,8 +147,7 @@ def _variants(lines: Lines, at: np.ndarray, least: int) -> tuple[np.ndarray, np.
 
 def _variant_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Variants of the lines numbered in ``lines``, by words and, for short lines, by characters."""
-    for batch in slices(batches):
-        texts = batch.column("text").to_pylist()
+    for batch, texts in _unpacked(batches):
         found = split_lines(texts)
         base = np.searchsorted(found.owner, np.arange(batch.num_rows))
         at = np.concatenate([base[i] + numbers.values.to_numpy() for i, numbers in enumerate(batch.column("lines"))])
@@ -137,8 +160,7 @@ def _variant_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        texts = batch.column("text").to_pylist()
+    for batch, texts in _unpacked(batches):
         lines = split_lines(texts)
         keys = lines.runs.of(lines.starts, lines.ends)
         base = np.searchsorted(lines.owner, np.arange(batch.num_rows + 1))
@@ -188,7 +210,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     first_copies = halves.join(shared, "half").join(repeated, "key", "left").where(
         F.coalesce(F.col("doc_id") == F.col("first_doc"), F.lit(True)))
     candidates = first_copies.groupBy("doc_id", "text_id").agg(F.collect_set("line").alias("lines"))
-    variants = stored(known.join(candidates, ["doc_id", "text_id"]).mapInArrow(
+    variants = stored(_packed(known).join(candidates, ["doc_id", "text_id"]).mapInArrow(
         _variant_rows, "doc_id long, text_id long, line int, variant long"), "line-variants")
     place = F.struct("doc_id", "line")
     earliest = stored(variants.groupBy("variant").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -196,7 +218,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     near = variants.join(earliest, "variant").where(place > F.col("first")).select("doc_id", "text_id", "line")
 
     gone = copies.unionByName(near).groupBy("doc_id", "text_id").agg(F.collect_set("line").alias("gone"))
-    return docs.join(gone, ["doc_id", "text_id"], "left").select("document", "text", "gone").mapInArrow(
+    return _packed(docs).join(gone, ["doc_id", "text_id"], "left").select("document", "packed", "size", "gone").mapInArrow(
         _cut_rows, f"document {docs.schema['document'].dataType.simpleString()}, text string, "
                    "n_lines long, n_removed long")
 

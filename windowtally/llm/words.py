@@ -124,12 +124,16 @@ def window_minima(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (size - length)], values[size - length:]) if size > length else values
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut so that the texts of each piece stay near ``SLICE_BYTES``; one text is never cut."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: str | None = None) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the texts of each piece stay near ``SLICE_BYTES``; one text is never cut.
+
+    ``size`` names a column that holds the bytes of each text, if the texts themselves are packed.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        sizes = batch.column(size) if size else pc.binary_length(batch.column(text))
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
         piece = np.cumsum(sizes) // SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
