@@ -10,9 +10,15 @@ PAGES = [
     ("<article><p>cut off <a href=\"x", "cut off"),
     ("<article><div class='heading adaptive'>stays</div><div class='ad'>goes</div><div hidden>goes</div></article>", "stays"),
     ("<article><h2 id='related-work'>Related work</h2><section id='search-algorithm' class='social-history'>kept</section>"
-     "<p class='notice'>note</p><div class='box related-posts'>goes</div></article>", "Related work\n\nkept\n\nnote"),
+     "<p class='notice'>goes</p><div class='box related-posts'>goes</div></article>", "Related work\n\nkept"),
     ("<h2 id='related-work'>Related work</h2>", "Related work"),
     ("<div class='ad'>goes</div><div id='sidebar'>goes</div><div id='text'>stays</div>", "stays"),
+    ("<article><p class='ad'>goes<p>stays<div class=notice>goes</div><p class=ad>goes</article>", "stays"),
+    ("<article>text<section id='comments'><p>goes</section><div id=disqus_thread>goes</div></article>", "text"),
+    ("<article><a title=it's>one</a> <a title='a > b' href=x>two</a> <b class=\"x'y\">three</b></article>", "one two three"),
+    ("<article><div class='mt-4 hidden md:block'>a</div><p data-title='The hidden garden'>b<p hidden>goes</article>", "a\n\nb"),
+    ("<article class='post has-sidebar'><ul><li class=ad>goes<li>a<li>b</ul><p style='display: none'>goes</p>c</article>", "a\n\nb\n\nc"),
+    ("<article><pre>x = 1 <span class='comment'># stays</span></pre></span> end</article>", "x = 1 # stays\n\nend"),
     ("<article></article>", ""), ("", ""), (None, ""), ("plain &lt;text&gt; only", "plain <text> only"),
 ]
 
@@ -52,6 +58,31 @@ def test_long_runs_go_from_blocks_that_differ_elsewhere(spark, rng):
     assert extracted(spark, rows) == [(i, f"{text}\n\nPage {i}") for i, text in enumerate(texts)]
 
 
+def test_articles_lose_blocks_that_most_articles_of_the_host_hold(spark, rng):
+    plea = "if you like our stories please tell all your friends"
+    texts = [f"{prose(rng, 60)}\n\n{prose(rng, 40)}" for _ in range(6)]
+    article = "<article><p>{}</p><p>{}</p></article>".format
+    rows = [(i, "http://a.example/", article(text.replace("\n\n", "<p>"), plea)) for i, text in enumerate(texts)]
+    rows += [(10 + i, "http://b.example/", article(text.replace("\n\n", "<p>"), plea)) for i, text in enumerate(texts[:3])]
+    expected = [*enumerate(texts), *((10 + i, f"{text}\n\n{plea}") for i, text in enumerate(texts[:3]))]
+    assert extracted(spark, rows) == sorted(expected, key=repr)
+
+
+def test_edited_copies_of_an_article_keep_their_text(spark, rng):
+    shared = "\n\n".join(prose(rng, 40) for _ in range(4))
+    texts = [f"{prose(rng, 70)}\n\n{shared}" for _ in range(8)]
+    rows = [(i, "http://a.example/", f"<article><p>{text.replace(chr(10) * 2, '<p>')}</article>") for i, text in enumerate(texts)]
+    assert extracted(spark, rows) == [*enumerate(texts)]
+
+
+def test_empty_tables_long_pages_and_other_columns(spark, rng):
+    text = prose(rng, 200_000)
+    rows = [(1, "http://a.example/", f"<p>{text}</p>", 5, "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host long, text string")
+    assert rows_of(extract_main_text(pages)) == [(1, "http://a.example/", text)]
+    assert rows_of(extract_main_text(pages.limit(0))) == []
+
+
 def test_one_row_per_page_of_the_tables(spark, odd_tables):
     pages = spark.read.parquet(f"{odd_tables}/pages.parquet")
     found = page_main_text(spark, odd_tables)
