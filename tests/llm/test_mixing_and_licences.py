@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose, rows_of
-from windowtally.llm.licences import PASSAGES, scan_licences
+from windowtally.llm.licences import default_templates, scan_licences
 from windowtally.llm.mixing import balanced_sample, calibrated_probabilities
 
 SCHEMA = "doc_id long, source string, lang string, topic string, n_tokens long, probability string"
@@ -53,8 +53,23 @@ def test_licences_in_lines_and_paragraphs(spark, rng):
 
 
 def test_standard_texts_and_notices_within_a_line(spark, rng):
-    texts = [(f"{prose(rng, 50)}\n{text}\n{prose(rng, 50)}", [name]) for name, passages in PASSAGES.items() for text in passages]
+    texts = [(f"{prose(rng, 50)}\n{text}\n{prose(rng, 50)}", [name]) for name, text in default_templates()]
     texts += [("Copyright 2024 Example Ltd. All rights reserved. Licensed under the Apache License, Version 2.0.", ["Apache-2.0"])]
     rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
     found = {row.doc_id: row.licences for row in scan_licences(rows).collect()}
     assert found == {i: names for i, (_, names) in enumerate(texts)}
+
+
+def test_licences_of_one_family_are_told_apart(spark):
+    texts = [
+        ("GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc.", "LGPL-3.0"),
+        ("This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+         "any later version.", "LGPL-3.0"),
+        ("Licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
+        ("// SPDX-License-Identifier: Apache-2.0\nint main();", "Apache-2.0"), ("name: x\nLicense: MIT\nauthor: y", "MIT"),
+        ("SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), ("an article on the license of a driver", None),
+    ]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    assert rows_of(scan_licences(rows).select("doc_id", "licence")) == [(i, name) for i, (_, name) in enumerate(texts)]

@@ -19,23 +19,42 @@ from pyspark.sql import DataFrame, SparkSession
 from windowtally.llm.words import NOT_ALPHANUMERIC, slices, split_words, window_hashes
 from windowtally.plans.common import read_table
 
-#: Ways to name each licence in a one-line notice.
+#: GNU licences: name, version and the start of the full text after the title.
+GNU_LICENCES = {
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991 Copyright (C) 1989, 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007 Copyright (C) 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007 Copyright (C) 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991 Copyright (C) 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999 Copyright (C) 1991, 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007 Copyright (C) 2007"),
+}
+#: Creative Commons licences by the letters in their short names.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: Ways to name the other licences in a one-line notice.
 LICENCE_NAMES = {
     "MIT": ["the MIT License"],
+    "ISC": ["the ISC License"],
     "Apache-2.0": ["the Apache License, Version 2.0"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
 NOTICES = ["Licensed under {}", "Released under {}", "Distributed under {}", "This work is licensed under {}",
            "This project is licensed under the terms of {}"]
+#: Notices that give a licence by its identifier.
+IDENTIFIER_NOTICES = ["SPDX-License-Identifier: {}", "License: {}", "Licensed under {}"]
+GNU_HEADER = """This {subject} is free software; you can redistribute it and/or modify it under the terms of the {name} as
+    published by the Free Software Foundation; either version {version} of the License, or (at your option) any later
+    version."""
+CREATIVE_COMMONS_PASSAGE = """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the
+    terms and conditions of this Creative Commons {name} 4.0 International Public License ("Public License")."""
 #: Standard file headers, and the passages by which full licence texts are told apart.
 PASSAGES = {
     "MIT": [
@@ -57,12 +76,6 @@ PASSAGES = {
         """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE,
         REPRODUCTION, AND DISTRIBUTION""",
     ],
-    "GPL-3.0": [
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at
-        your option) any later version.""",
-        """GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc.""",
-    ],
     "BSD-2-Clause": [
         """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
         the following conditions are met: 1. Redistributions of source code must retain the above copyright
@@ -81,53 +94,31 @@ PASSAGES = {
         derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY
         THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES""",
     ],
-    "GPL-2.0": [
-        """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation; either version 2 of the License, or (at
-        your option) any later version.""",
-        """GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc.""",
-    ],
-    "AGPL-3.0": [
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
-        General Public License as published by the Free Software Foundation, either version 3 of the
-        License, or (at your option) any later version.""",
-        """GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation,
-        Inc.""",
-    ],
-    "LGPL-2.1": [
-        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
-        General Public License as published by the Free Software Foundation; either version 2.1 of the
-        License, or (at your option) any later version.""",
-        """GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 Copyright (C) 1991, 1999 Free Software
-        Foundation, Inc.""",
-    ],
     "MPL-2.0": [
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
         was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
         """Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal entity
         that creates, contributes to the creation of, or owns Covered Software.""",
     ],
-    "CC-BY-4.0": [
-        """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and
-        conditions of this Creative Commons Attribution 4.0 International Public License ("Public License").""",
-    ],
-    "CC-BY-SA-4.0": [
-        """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and
-        conditions of this Creative Commons Attribution-ShareAlike 4.0 International Public License ("Public
-        License").""",
-    ],
-    "CC-BY-NC-4.0": [
-        """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and
-        conditions of this Creative Commons Attribution-NonCommercial 4.0 International Public License
-        ("Public License").""",
-    ],
 }
 
+#: Word pairs up to which a template counts as short.
+SHORT_TEMPLATE = 4
+
 
 def default_templates() -> list[tuple[str, str]]:
-    notices = [(licence, notice.format(name)) for licence, names in LICENCE_NAMES.items()
-               for name in names for notice in NOTICES]
-    return notices + [(licence, passage) for licence, passages in PASSAGES.items() for passage in passages]
+    """Licence identifiers with the notices, file headers and passages that state them."""
+    names, passages = dict(LICENCE_NAMES), [(licence, text) for licence, texts in PASSAGES.items() for text in texts]
+    for licence, (name, version, edition) in GNU_LICENCES.items():
+        names[licence] = [f"the {name}, version {version}"]
+        passages.append((licence, f"{name} Version {version}, {edition} Free Software Foundation, Inc."))
+        passages += [(licence, GNU_HEADER.format(subject=subject, name=name, version=version))
+                     for subject in ("program", "library")]
+    for letters, name in CREATIVE_COMMONS.items():
+        names[f"CC-{letters}-4.0"] = [f"CC {letters} 4.0", f"a Creative Commons {name} 4.0 International License"]
+        passages.append((f"CC-{letters}-4.0", CREATIVE_COMMONS_PASSAGE.format(name=name)))
+    notices = [(licence, notice.format(name)) for licence, known in names.items() for name in known for notice in NOTICES]
+    return notices + [(licence, notice.format(licence)) for licence in names for notice in IDENTIFIER_NOTICES] + passages
 
 
 def _passages(lines: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -171,7 +162,8 @@ def scan_licences(documents: DataFrame, templates: list[tuple[str, str]] | None
     Returns ``doc_id, licences`` (names found in any line or paragraph, sorted),
     ``licence`` (the best match, ties to the first name) and ``similarity``, one
     row per input row. Texts without a match, empty and null ones have no
-    licences and a null best match. Templates need at least two words.
+    licences and a null best match. Repeated rows are judged one by one, and texts
+    are read whole, however long. Templates need at least two words.
     """
     templates = default_templates() if templates is None else templates
     words = split_words([text for _, text in templates], NOT_ALPHANUMERIC, lower=True)
@@ -182,10 +174,12 @@ def scan_licences(documents: DataFrame, templates: list[tuple[str, str]] | None
     least = threshold / (2 - threshold)
     sizes = [int(end - start) for start, end in zip(words.first[:-1], words.first[1:]) if end - start > 1]
     member = np.array([np.isin(vocabulary, np.array(list(template), np.uint64)) for _, template in known], bool)
-    fewest = least * min((len(pairs) for _, pairs in known), default=1)
+    # Short templates are sought in word windows only: their few pairs occur in too many passages.
+    long_enough = [(name, template) for name, template in known if len(template) > SHORT_TEMPLATE]
+    fewest = least * min((len(template) for _, template in long_enough), default=1)
 
     def best_match(passage: set[int]) -> Iterator[tuple[float, str]]:
-        for name, template in known:
+        for name, template in long_enough:
             if least * len(template) <= len(passage) <= len(template) / least:
                 dice = 2 * len(passage & template) / (len(passage) + len(template))
                 if dice >= threshold:
