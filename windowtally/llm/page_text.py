@@ -287,8 +287,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     shared = (passages.groupBy("host", "inside", "passage").agg(F.count_distinct("body").alias("on_pages"))
               .where(F.col("on_pages") >= least).join(sizes, "host")
               .where(F.col("on_pages") >= F.col("all_pages") * share).select("host", "inside", "passage"))
-    covered = (passages.where("kept").join(shared, ["host", "inside", "passage"])
-               .groupBy("page").agg(F.collect_set(F.struct("start", "length")).alias("shared")))
+    # Stored, so that Spark knows the size and shuffles the texts only if many pages lose something.
+    covered = stored(passages.where("kept").join(shared, ["host", "inside", "passage"])
+                     .groupBy("page").agg(F.collect_set(F.struct("start", "length")).alias("shared")), "page-repeats")
     return (parsed.join(covered, "page", "left").select("page_id", "url", "blocks", "places", "shared", "size")
             .mapInArrow(_text_rows, f"page_id {page_id}, url string, text string"))
 
