@@ -6,6 +6,7 @@ import os
 import re
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from windowtally import cli
@@ -36,9 +37,22 @@ def parsed(value):
     return result if ok else None
 
 
+def keyed_records(folder):
+    return sorted(pq.read_table(os.path.join(folder, "keyed_records.parquet")).to_pylist(), key=lambda r: r["offset"])
+
+
+def json_object(value):
+    """The JSON object in a payload, or None."""
+    try:
+        found = json.loads(value.decode("utf-8"), parse_constant=lambda name: json.loads(""))
+    except (AttributeError, ValueError):
+        return None
+    return found if isinstance(found, dict) else None
+
+
 def newest_records(folder, topic):
     newest = {}
-    for r in sorted(pq.read_table(os.path.join(folder, "keyed_records.parquet")).to_pylist(), key=lambda r: r["offset"]):
+    for r in keyed_records(folder):
         if r["topic"] == topic:
             newest[r["partition"], r["key"]] = r["value"]
     return newest
@@ -152,3 +166,48 @@ def test_command_line_passes_start_and_limit(monkeypatch):
     seen.clear()
     cli.start(None, cli.build_parser().parse_args(["final", *common, "--strict"]))
     assert seen == {"max_records_per_trigger": 500, "strict": True}
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+def test_changelog_summary_matches_python(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    counts, newest = collections.defaultdict(collections.Counter), {}
+    for r in keyed_records(folder):
+        counts[r["topic"]].update(records=1, deletions=r["value"] is None,
+                                  unreadable=r["value"] is not None and json_object(r["value"]) is None)
+        newest[r["topic"], r["partition"], r["key"]] = r["value"]
+    for (topic, _, _), value in newest.items():
+        counts[topic].update(keys=1, surviving=value is not None)
+    names = ["records", "keys", "deletions", "unreadable", "surviving"]
+    expected = collections.Counter((topic, *(c[name] for name in names)) for topic, c in counts.items())
+    assert rows(upsert.upsert_changelog_summary(spark, folder).select("topic", *names)) == expected
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+def test_words_lost_under_window_keys_match_python(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    versions = collections.defaultdict(list)
+    for r in keyed_records(folder):
+        key = json_object(r["key"])
+        if r["topic"] == "wordstream.out.words" and key and "end_time" in key and "message" not in key:
+            versions[r["partition"], key["end_time"]].append(parsed(r["value"]))
+    expected = collections.Counter()
+    for place, results in versions.items():
+        if any(results):
+            words = {result["message"] for result in results if result and result.get("message") is not None}
+            kept = results[-1].get("message") if results[-1] else None
+            expected[*place, len(words), kept, len(words) - (kept is not None)] += 1
+    found = upsert.window_key_collisions(spark, folder).withColumn("end_time", F.col("end_time").cast("string"))
+    assert expected and rows(found) == expected
+
+
+def test_reconciled_totals_are_those_that_differ(spark, small_tables):
+    recounted = {str(row.end_time): row.total for row in streams.final_total(spark, small_tables).collect()}
+    held = collections.Counter()
+    for value in newest_records(small_tables, "wordstream.out.total").values():
+        if result := parsed(value):
+            held[result["end_time"]] += result["total"]
+    expected = collections.Counter((end, recounted.get(end), held.get(end)) for end in {*recounted, *held}
+                                   if recounted.get(end) != held.get(end))
+    found = upsert.window_total_reconcile(spark, small_tables).collect()
+    assert collections.Counter((str(row.end_time), row.expected_total, row.held_total) for row in found) == expected
