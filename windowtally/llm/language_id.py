@@ -32,6 +32,7 @@ FILTERS = 16
 WINDOW = 256
 REACH = max(WIDTHS) - 1
 EXTRACT_CHARS = 1000
+RANK_PARTS = 16
 UNDETERMINED = "und"
 
 
@@ -154,19 +155,24 @@ def train(texts: list[str], languages: list[str], steps: int = 600, batch: int =
     return network
 
 
-def train_on(labelled: DataFrame, per_language: int = 500) -> ByteNetwork | None:
+def train_on(labelled: DataFrame, per_language: int = 500, extract_chars: int = EXTRACT_CHARS) -> ByteNetwork | None:
     """A network trained on up to ``per_language`` extracts for each ``lang`` of ``labelled`` texts; None without any.
 
+    An extract is up to ``extract_chars`` characters from a place in the text that its hash decides.
+
     Different texts are chosen by their smallest hashes, so copies count once
-    and only hashes are ranked.
+    and only hashes are ranked: first in ``RANK_PARTS`` parts of each language, then
+    the best of those parts, so that no task ranks a whole language.
     """
     order = F.xxhash64("text")
-    start = F.lit(1) + F.pmod(order, F.greatest(F.length("text") - EXTRACT_CHARS, F.lit(1))).cast("int")
+    start = F.lit(1) + F.pmod(order, F.greatest(F.length("text") - extract_chars, F.lit(1))).cast("int")
     extracts = labelled.where("text is not null and lang is not null").select(
-        "lang", order.alias("place"), F.col("text").substr(start, F.lit(EXTRACT_CHARS)).alias("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
-    chosen = (extracts.select("lang", "place").distinct().withColumn("rank", rank)
-              .where(F.col("rank") <= per_language).drop("rank"))
+        "lang", order.alias("place"), F.col("text").substr(start, F.lit(extract_chars)).alias("text"))
+    chosen = extracts.select("lang", "place").distinct()
+    for part in (F.pmod("place", F.lit(RANK_PARTS)), F.lit(0)):
+        rank = F.row_number().over(Window.partitionBy("lang", "part").orderBy("place"))
+        chosen = (chosen.withColumn("part", part).withColumn("rank", rank)
+                  .where(F.col("rank") <= per_language).select("lang", "place"))
     rows = (extracts.join(F.broadcast(chosen), ["lang", "place"]).groupBy("lang", "place").agg(F.min("text").alias("text"))
             .orderBy("lang", "place").collect())
     return train([row.text for row in rows], [row.lang for row in rows]) if rows else None
