@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from windowtally.operators import ranking
-from windowtally.operators.windows import Sliding, duration_micros, window_counts, window_matches
+from windowtally.operators.windows import Sliding, duration_micros, panes_to_windows, window_counts, window_matches
 
 from tests.conftest import BASE_US, at
 
@@ -133,3 +133,16 @@ def test_window_counts_plan_has_no_python(spark, cycle):
     plan = window_counts(cycle, Sliding("60 seconds", "5 seconds"), by=["message"])._jdf.queryExecution() \
         .executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("block", [1, 3, 1 << 12])
+def test_pane_sums_do_not_depend_on_blocks(spark, block):
+    windows = Sliding("20 seconds", "5 seconds")
+    counts = {(pane, word): pane % 3 for pane in (-6, -5, -1, 0, 1, 4, 5, 6, 7, 20) for word in ("a", None) if word or pane % 2}
+    panes = spark.createDataFrame([(p, w, n) for (p, w), n in counts.items()], "_pane long, word string, _n long")
+    expected = {}
+    for (pane, word), n in counts.items():
+        for start in range(pane - 3, pane + 1):
+            expected[start, word] = expected.get((start, word), 0) + n
+    found = panes_to_windows(panes, windows, ["word"], block).collect()
+    assert len(found) == len(expected) and {(r._start, r.word): r.total for r in found} == expected

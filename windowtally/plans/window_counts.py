@@ -18,6 +18,7 @@ from windowtally.operators.windows import (
     Sliding, assign_windows, window_counts, window_matches,
 )
 from windowtally.plans.common import DEFAULT_K, DEFAULT_TERM, TEXT_TOPIC, json_source, text_source
+from windowtally.streaming.workspace import job_folder
 
 
 def topic_words(spark: SparkSession, tables_dir: str, topic: str = TEXT_TOPIC, keep=None) -> DataFrame:
@@ -102,15 +103,15 @@ def window_top_k_words(spark, tables_dir, k=DEFAULT_K, topic=TEXT_TOPIC,
 def window_word_share(spark, tables_dir, topic=TEXT_TOPIC, size="60 seconds", slide="5 seconds"):
     """Each non-null word's share of its window's non-null messages.
 
-    Window totals are summed from the per-word counts and joined back on the
-    window end, rather than taken by a window function: a window function
-    sorts every word of one window in one task, while the join lets adaptive
-    execution broadcast the totals when their measured size is small, or
-    split a hot window across tasks when it is not.
+    Window totals are counted first and stored, one row per window. Spark then
+    knows their size: it sends them to all tasks while they are small, so the
+    per-word counts need no shuffle by window and a hot window no task of its own.
     """
     words = topic_words(spark, tables_dir, topic).where(F.col("message").isNotNull())
+    path = job_folder(spark, "window_word_share")
+    window_counts(words, Sliding(size, slide)).select("window_end", F.col("total").alias("_window_total")).write.parquet(path)
+    totals = spark.read.schema("window_end TIMESTAMP, _window_total BIGINT").parquet(path)
     counts = window_counts(words, Sliding(size, slide), by=["message"], count="rows")
-    totals = counts.groupBy("window_end").agg(F.sum("total").alias("_window_total"))
     return counts.join(totals, "window_end").select(
         utc_wall_clock("window_end").alias("end_time"),
         "message",
