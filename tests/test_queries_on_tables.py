@@ -5,6 +5,7 @@ import datetime as dt
 import json
 import math
 import os
+import re
 
 import duckdb
 import pyarrow as pa
@@ -405,3 +406,13 @@ BATCH_QUERIES = [
 def test_batch_plans_run_no_python(spark, small_tables, query):
     plan = query(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan and "Pandas" not in plan
+
+
+@pytest.mark.parametrize("query, by_window", [
+    (window_counts.window_word_share, r"hashpartitioning\(window_end"),
+    (sketches.approx_window_word_counts, r"hashpartitioning\(_start#\d+L?, (message|_row)"),
+], ids=["share", "sketch"])
+def test_words_of_windows_are_not_regrouped(spark, small_tables, query, by_window):
+    """A word has a row for every window it is in, so these rows are built once, after the words were grouped."""
+    plan = query(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(by_window, plan)
