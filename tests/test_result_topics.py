@@ -143,6 +143,16 @@ def test_late_words_count_once_in_open_windows(spark):
     assert {tuple(r) for r in found} == {("a", 12, 1), ("late", 9, 1)}
 
 
+def test_state_holds_each_position_once(spark):
+    """Forty words in one window size: one state row for each position, and twelve for the word's windows."""
+    source = json_stream(spark, [[("a", 40)] * 40])
+    words = jobs.final_words(source, spark, "t", keep=["topic", "partition", "offset"])
+    out = job_folder(spark, "test-state")
+    query = write_table_stream(jobs.final_position_word_counts(words), f"{out}/rows", f"{out}/ck", jobs.CATCH_UP)
+    run_to_end(query)
+    assert sum(state["numRowsUpdated"] for state in query.recentProgress[0]["stateOperators"]) == 40 + 12
+
+
 def test_windows_within_a_second_keep_their_own_keys(spark):
     profile = jobs.FinalProfile(windows=Sliding("1 second", "250 milliseconds"))
     words = jobs.final_words(json_stream(spark, [[("a", 1)], [("z", 60)]]), spark, "t", profile)
