@@ -82,7 +82,7 @@ def delivery_audit(spark, tables_dir):
 
 def producer_lag_report(spark, tables_dir, topic=MIRROR_TOPIC, percents=(50, 99)):
     """Delay from the producer's clock at sending to arrival on a topic with arrival times, per producer key."""
-    records = text_source(tables_dir).read(spark, topic)
+    records = text_source(tables_dir).read(spark, topic).select(*POSITION, "key", "timestamp")
     sends = read_table(spark, tables_dir, "send_log").where(F.col("topic") == topic)
     lags = deliveries.with_send(records, sends).select(
         utf8_text("key").alias("producer"), (F.unix_micros("timestamp") - F.unix_micros("sent_at")).alias("lag_us"))
