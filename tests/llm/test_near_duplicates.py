@@ -1,11 +1,13 @@
 import itertools
 import re
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import prose, rows_of
 from windowtally.llm.components import connected_components
-from windowtally.llm.near_duplicates import near_duplicate_groups
+from windowtally.llm.near_duplicates import _compared, near_duplicate_groups
+from windowtally.llm.words import SLICE_BYTES
 
 
 def shingles(text, size):
@@ -52,6 +54,17 @@ def test_groups_match_brute_force_on_invented_texts(spark, rng):
     assert rows_of(found) == brute_force(rows, 3)
 
 
+def test_pairs_are_compared_in_pieces_of_bounded_text(rng):
+    text = prose(rng, 2000)
+    pairs = 3 * SLICE_BYTES // len(text.encode())
+    ids = list(range(pairs))
+    batch = pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids), pa.array([text] * pairs), pa.array([text] * pairs)],
+                                       ["a", "b", "text_a", "text_b"])
+    found = list(_compared(iter([batch]), 5, 80))
+    assert [a for piece in found for a in piece["a"].to_pylist()] == ids and all(all(piece["linked"].to_pylist()) for piece in found)
+    assert max(piece.num_rows for piece in found) * 2 * len(text.encode()) <= SLICE_BYTES + 2 * len(text.encode())
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

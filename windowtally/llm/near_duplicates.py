@@ -94,7 +94,7 @@ def _compared(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Ite
     their hashes. Behind the first ``100 - percent`` hundredths too few are left
     for a link.
     """
-    for batch in batches:
+    for batch in slices(batches, "text_a", "text_b"):
         linked, sizes, first = [], [], []
         for left, right in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
             a, b = shingle_sets([left, right], size)

@@ -20,7 +20,7 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
 ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -124,17 +124,16 @@ def window_minima(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (size - length)], values[size - length:]) if size > length else values
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: str | None = None) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], *texts: str, size: str | None = None) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the texts of each piece stay near ``SLICE_BYTES``; one text is never cut.
 
-    ``size`` names a column that holds the bytes of each text, if the texts themselves are packed.
+    ``texts`` names the columns of texts, ``text`` if none is given. ``size`` names a column that holds the bytes of each text, if the texts themselves are packed.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = batch.column(size) if size else pc.binary_length(batch.column(text))
-        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes) // SLICE_BYTES
+        sizes = [batch.column(size)] if size else [pc.binary_length(batch.column(name)) for name in texts or ["text"]]
+        piece = np.cumsum(sum(pc.fill_null(column, 0).to_numpy(zero_copy_only=False).astype(np.int64) for column in sizes)) // SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
