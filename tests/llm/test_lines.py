@@ -1,4 +1,5 @@
 from tests.llm.conftest import prose, rows_of
+from windowtally.llm import lines
 from windowtally.llm.lines import MIN_CHARACTERS, MIN_WORDS, remove_repeated_lines
 
 
@@ -19,7 +20,7 @@ def near(words, other):
 
 
 def brute_force(rows):
-    lines = [(doc_id, i, line.split()) for doc_id, text in dict.fromkeys(rows) if doc_id is not None and text
+    split = [(doc_id, i, line.split()) for doc_id, text in dict.fromkeys(rows) if doc_id is not None and text
              for i, line in enumerate(text.split("\n"))]
     for doc_id, text in rows:
         kept, seen = [], []
@@ -27,7 +28,7 @@ def brute_force(rows):
             words = line.split()
             gone = words and (words in seen or doc_id is not None and any(
                 (d, j) < (doc_id, i) and (d != doc_id and words == other or near(words, other))
-                for d, j, other in lines))
+                for d, j, other in split))
             seen.append(words)
             if not gone:
                 kept.append(line)
@@ -79,5 +80,27 @@ def test_other_columns_are_carried_even_if_named_like_new_ones(spark):
     assert rows_of(found.select("document.n_lines", "document.text_id", "text")) == [(7, "x", "a b"), (None, "y", "c")]
 
 
+def test_only_lines_near_another_are_spelled_out(spark, rng, monkeypatch):
+    """Made-up lines: 300 unlike each other, and two that differ in their last word."""
+    sizes, keep = {}, lines.stored
+
+    def counted(rows, name):
+        table = keep(rows, name)
+        sizes[name] = table.count()
+        return table
+
+    monkeypatch.setattr(lines, "stored", counted)
+    texts = [" ".join(f"{i}-{j}" for j in range(20)) for i in range(300)] + ["a b c d e f g h i j", "a b c d e f g h i k"]
+    found = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [row.doc_id for row in found.where("n_removed > 0").select("document.doc_id").collect()] == [301]
+    # As the two share their first half, each gets 6 places for a word left out and 6 gaps from there on.
+    assert sizes["line-variants"] <= 2 * 12
+
+
+def test_a_full_filter_loses_no_line(spark, rng, monkeypatch):
+    monkeypatch.setattr(lines, "FILTER_BITS", 64)
+    test_removed_lines_match_brute_force(spark, rng)
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
